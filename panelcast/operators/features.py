@@ -36,10 +36,45 @@ def feature_columns_expr(indicators: Column) -> Column:
     return F.concat(*parts)
 
 
-def build_features(splits: DataFrame, run_config: DataFrame) -> DataFrame:
-    """Indicator-extended, warm-up-trimmed rows of every run's split table."""
+def _schedules(run_config: DataFrame):
+    """Group runs by their split bounds: runs sharing both bounds share every series.
+
+    Returns a settings-sized table of schedules in the run_config layout
+    (schedule id as run_id; tickers = union of its runs' lists, or all when
+    one of its runs takes all) and the (schedule, run) pairs.
+    """
+    spark = run_config.sparkSession
+    rows = run_config.select("run_id", "train_end", "val_end", "selected_tickers").orderBy("run_id").collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r.train_end, r.val_end), []).append(r)
+    sched, members = [], []
+    for sid, ((train_end, val_end), rs) in enumerate(sorted(groups.items(), key=lambda kv: kv[1][0].run_id)):
+        takes_all = any(not r.selected_tickers for r in rs)
+        names = [] if takes_all else sorted({t for r in rs for t in r.selected_tickers if t is not None})
+        sched.append((sid, train_end, val_end, names))
+        members += [(sid, r.run_id) for r in rs]
+    sched_df = spark.createDataFrame(sched, "run_id bigint, train_end timestamp, val_end timestamp, selected_tickers array<string>")
+    member_df = spark.createDataFrame(members, "_sched bigint, run_id bigint")
+    return sched_df, member_df
+
+
+def build_features(panel: DataFrame, run_config: DataFrame) -> DataFrame:
+    """Indicator-extended, warm-up-trimmed rows of every run's split table.
+
+    Equal to computing the indicators on each run's split rows (series keyed
+    by run, split and ticker), but every distinct series is computed once:
+    series are keyed by split schedule (the pair of bounds), and the rows are
+    then handed to each run of the schedule that selects their ticker.
+    """
+    from panelcast.operators.runs import materialize_splits
+
     names = run_indicator_names(run_config)
-    d = add_indicators(splits, SERIES_KEYS, names=names)
+    sched, members = _schedules(run_config)
+    series = materialize_splits(panel, sched)
+    d = add_indicators(series, SERIES_KEYS, names=names).withColumnRenamed("run_id", "_sched")
+    d = d.join(broadcast_checked(members), "_sched")
+    d = keep_selected(d, run_config)
     lists = broadcast_checked(run_config.select("run_id", F.col("indicators").alias("_ind")))
     d = d.join(lists, "run_id")
     for name, cols in INDICATOR_COLUMNS.items():
@@ -55,15 +90,14 @@ def build_features(splits: DataFrame, run_config: DataFrame) -> DataFrame:
     return d.filter(complete).select(*FEATURE_COLUMNS)
 
 
-def warmup_trim_counts(splits: DataFrame, features: DataFrame) -> DataFrame:
-    """Rows before and after the warm-up drop per run and split, and tickers kept."""
-    before = splits.groupBy("run_id", "split").agg(F.count(F.lit(1)).alias("rows_in"))
-    after = features.groupBy("run_id", "split").agg(
-        F.count(F.lit(1)).alias("rows_out"), F.countDistinct("ticker").alias("tickers_out")
-    )
-    out = before.join(after, ["run_id", "split"], "left")
-    rows_out = F.coalesce("rows_out", F.lit(0)).cast("bigint")
-    return out.select(
-        "run_id", "split", "rows_in", rows_out.alias("rows_out"), (F.col("rows_in") - rows_out).alias("dropped"),
-        F.coalesce("tickers_out", F.lit(0)).cast("bigint").alias("tickers_out"),
-    )
+def keep_selected(rows: DataFrame, run_config: DataFrame) -> DataFrame:
+    """Rows whose run takes all tickers or lists the row's ticker."""
+    from panelcast.operators.runs import all_ticker_runs, run_tickers
+
+    every = all_ticker_runs(run_config)
+    pairs = broadcast_checked(run_tickers(run_config).withColumn("_listed", F.lit(True)))
+    d = rows.join(pairs, ["run_id", "ticker"], "left")
+    keep = F.col("_listed").isNotNull()
+    if every:
+        keep = keep | F.col("run_id").isin(*every)
+    return d.filter(keep).drop("_listed")

@@ -57,8 +57,8 @@ def build_sequences(features: DataFrame, run_config: DataFrame) -> DataFrame:
     frame = max_frame(run_config)
     d = numbered_features(features, run_config)
     d = S.with_blocks(d, block_rows=max(S.DEFAULT_BLOCK_ROWS, frame), halo_rows=frame)
-    win = F.collect_list(feature_vector(F.col("feature_cols"))).over(S.block_window(SERIES_KEYS).rowsBetween(-frame, 0))
-    d = d.withColumn("_win", win)
+    d = d.withColumn("_fv", feature_vector(F.col("feature_cols")))
+    d = d.withColumn("_win", F.collect_list("_fv").over(S.block_window(SERIES_KEYS).rowsBetween(-frame, 0)))
     d = S.drop_halo(d)
     eligible = (F.col(S.N) > F.col("L") + F.col("H")) & (F.col(S.RN) >= F.col("L") + F.col("H"))
     x = F.slice(F.col("_win"), F.size("_win") - F.col("L") - F.col("H") + 1, F.col("L"))

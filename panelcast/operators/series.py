@@ -40,7 +40,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 32768
 DEFAULT_HALO_ROWS = 2048
+# Sub-block length shared by every recurrence whose smoothing factor allows it;
+# all windows of a block sort by (sub-block, position), so they share one sort.
+SUB_BLOCK = 1024
 RN = "_rn"
+SB = "_sb"
 N = "_n"
 BLOCK = "_block"
 HALO = "_halo"
@@ -61,8 +65,9 @@ def number_rows(
     keys = list(keys)
     chunk = "_chunk"
     d = df.withColumn(chunk, F.date_trunc(chunk_unit, F.col(time_col)))
+    # chunk sizes from a partial aggregate of the input (no sort), ranks within a chunk by a window
+    counts = d.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_cnt"))
     d = d.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(*order)))
-    counts = d.groupBy(*keys, chunk).agg(F.max("_pos").alias("_cnt"))
     run = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, 0)
     offsets = counts.select(
         *keys,
@@ -94,18 +99,23 @@ def with_blocks(
         .withColumn(BLOCK, F.explode(targets))
         .withColumn(HALO, F.col(BLOCK) != F.col("_own"))
         .withColumn("_pstart", F.when(F.col(BLOCK) == 0, F.lit(1)).otherwise(F.col(BLOCK) * block_rows + 1 - halo_rows))
+        .withColumn(SB, F.floor((F.col(RN) - F.col("_pstart")) / F.lit(SUB_BLOCK)).cast("bigint"))
         .drop("_own")
     )
 
 
 def block_window(keys: Sequence[str]) -> Window:
-    """Window over the rows of one block of one series, in series order."""
-    return Window.partitionBy(*keys, BLOCK).orderBy(RN)
+    """Window over the rows of one block of one series, in series order.
+
+    Ordering by (sub-block, position) is the series order; it is spelled out
+    so that the sub-block windows of ``ema_column`` need no second sort.
+    """
+    return Window.partitionBy(*keys, BLOCK).orderBy(SB, RN)
 
 
 def drop_halo(df: DataFrame) -> DataFrame:
     """Remove halo copies and the helper columns of the block layout."""
-    return df.filter(~F.col(HALO)).drop(BLOCK, HALO, "_pstart")
+    return df.filter(~F.col(HALO)).drop(BLOCK, HALO, "_pstart", SB)
 
 
 def rolling(agg: Column, keys: Sequence[str], rows: int) -> Column:
@@ -123,6 +133,8 @@ def ema_sub_block(alpha: float) -> int:
     if not 0.0 < alpha < 1.0:
         raise ValueError("alpha must lie strictly between 0 and 1")
     decay = -math.log1p(-alpha)
+    if 60.0 <= SUB_BLOCK * decay <= 600.0:
+        return SUB_BLOCK
     return 1 << max(0, int(math.floor(math.log2(300.0 / decay))))
 
 
@@ -151,10 +163,11 @@ def ema_column(
     s = ema_sub_block(alpha)
     xc = F.col(x) if isinstance(x, str) else x
     pos = F.col(RN) - F.col("_pstart")
-    sb, t = f"_{out}_sb", f"_{out}_t"
+    sb, t = (SB if s == SUB_BLOCK else f"_{out}_sb"), f"_{out}_t"
     weight = F.when(F.col(RN) == seed_rn, F.lit(1.0)).when(F.col(RN) > seed_rn, F.lit(alpha)).otherwise(F.lit(0.0))
     term = F.when(weight > 0, xc * weight).otherwise(F.lit(0.0))
-    d = df.withColumn(sb, F.floor(pos / F.lit(s)).cast("bigint")).withColumn(t, (pos % F.lit(s)).cast("int"))
+    d = df if sb == SB else df.withColumn(sb, F.floor(pos / F.lit(s)).cast("bigint"))
+    d = d.withColumn(t, (pos % F.lit(s)).cast("int"))
     local_w = Window.partitionBy(*keys, BLOCK, sb).orderBy(RN).rowsBetween(Window.unboundedPreceding, 0)
     loc = f"_{out}_loc"
     d = d.withColumn(loc, F.sum(term * F.pow(F.lit(q), -F.col(t))).over(local_w) * F.pow(F.lit(q), F.col(t)))
@@ -162,4 +175,5 @@ def ema_column(
     before = block_window(keys).rowsBetween(Window.unboundedPreceding, -1)
     carry = F.last(ends, ignorenulls=True).over(before)
     y = F.col(loc) + F.pow(F.lit(q), F.col(t) + 1) * F.coalesce(carry, F.lit(0.0))
-    return d.withColumn(out, F.when(F.col(RN) >= seed_rn + min_periods - 1, y)).drop(sb, t, loc)
+    d = d.withColumn(out, F.when(F.col(RN) >= seed_rn + min_periods - 1, y)).drop(t, loc)
+    return d if sb == SB else d.drop(sb)

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators import bars as bar_ops
 from panelcast.operators import baselines, evaluation, history, ingest, profile, runs, screening, sequences
 from panelcast.operators import features as feat
 from panelcast.operators import indicators as ind
 from panelcast.operators import scaling
+from panelcast.operators import forecasters as fc
 from panelcast.plans import stages
+from panelcast.session import fresh_dir
 
 PANEL_KEY = ["ticker"]
 
@@ -318,3 +321,98 @@ def checkpoint_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stop_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = stages.tables(spark, data_dir)
     return history.early_stop_epoch(t.fit_histories, t.run_config)
+
+
+# ---- stand-in panels from other tables ----------------------------------------
+
+
+
+
+def orders_priority_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bar_ops.orders_priority_bars(stages.tables(spark, data_dir).orders)
+
+
+def events_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bar_ops.events_hourly_bars(stages.tables(spark, data_dir).events)
+
+
+def supplier_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bar_ops.supplier_price_bars(stages.tables(spark, data_dir).lineitem)
+
+
+def built_panel_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split, indicators and windows on the order-priority bars; rows per split at each step."""
+    from panelcast.plans.settings import single_run
+
+    rc = single_run(
+        spark, train_end="1999-12-31", val_end="2000-12-31",
+        indicators=["SMA_20", "SMA_50", "EMA_12", "RSI_14", "MACD"], lookback=30, horizon=1,
+    )
+    panel = bar_ops.as_panel(orders_priority_bars(spark, data_dir))
+    split_rows = runs.materialize_splits(panel, rc)
+    features = feat.build_features(panel, rc)
+    samples = sequences.build_sequences(features, rc)
+    a = split_rows.groupBy("split").agg(F.count(F.lit(1)).alias("split_rows"))
+    b = features.groupBy("split").agg(F.count(F.lit(1)).alias("feature_rows"))
+    c = samples.groupBy("split").agg(F.count(F.lit(1)).alias("samples"), F.countDistinct("ticker").alias("tickers"))
+    grid = spark.createDataFrame([(s,) for s in runs.SPLITS], "split string")
+    out = grid.join(a, "split", "left").join(b, "split", "left").join(c, "split", "left")
+    return out.select("split", *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("split_rows", "feature_rows", "samples", "tickers")])
+
+
+# ---- learning ---------------------------------------------------------------------
+
+def _learning_inputs(spark, data_dir):
+    """Run settings, scalers and scaled samples, written once so that every fit reads stored tables.
+
+    Iterative learners pass over their input many times; reading a stored
+    table (partitioned by run and split, so a run's fit reads only its own
+    files) keeps each pass from recomputing the windowing plan.
+    """
+    from panelcast.sources.stored import write_table
+
+    rc = stages.tables(spark, data_dir).run_config
+    base = fresh_dir(spark, "learning")
+    scalers = write_table(stages.scalers(spark, data_dir), f"{base}/scalers")
+    scaled = scaling.scale_sequences(stages.samples(spark, data_dir), scalers, rc)
+    scaled = write_table(scaled, f"{base}/scaled", ["run_id", "split"])
+    return rc, scalers, scaled
+
+
+def linear_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear regression per run on flattened scaled train windows; val and test forecasts."""
+    rc, scalers, scaled = _learning_inputs(spark, data_dir)
+    return fc.fit_and_forecast(scaled, scalers, rc, fc.linear)
+
+
+def tree_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random forest per run on flattened scaled train windows; val and test forecasts."""
+    rc, scalers, scaled = _learning_inputs(spark, data_dir)
+    return fc.fit_and_forecast(scaled, scalers, rc, fc.forest)
+
+
+def boosted_forecaster_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees per run, tree count chosen on val with the run's patience; test forecasts."""
+    rc, scalers, scaled = _learning_inputs(spark, data_dir)
+    return fc.boosted_with_validation(scaled, scalers, rc)
+
+
+def forecaster_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every run's listed models, save them, and return the per-model status."""
+    rc, _, scaled = _learning_inputs(spark, data_dir)
+    status, _ = fc.train_runs(scaled, rc, model_dir=fresh_dir(spark, "models"))
+    return status
+
+
+def forecaster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts in price units of every trained model on its run's test samples."""
+    rc, scalers, scaled = _learning_inputs(spark, data_dir)
+    _, models = fc.train_runs(scaled, rc, model_dir=fresh_dir(spark, "models"))
+    return fc.score_runs(scaled, scalers, models)
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configured run from raw files to leaderboard, intermediates written as tables."""
+    from panelcast.plans.pipeline import run_pipeline
+
+    return run_pipeline(spark, data_dir, fresh_dir(spark, "run"))

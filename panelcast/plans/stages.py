@@ -29,7 +29,7 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_features(splits(spark, data_dir), tables(spark, data_dir).run_config)
+    return feat.build_features(panel(spark, data_dir), tables(spark, data_dir).run_config)
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
