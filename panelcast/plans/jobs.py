@@ -416,3 +416,11 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.plans.pipeline import run_pipeline
 
     return run_pipeline(spark, data_dir, fresh_dir(spark, "run"))
+
+
+def custom_indicator_function(spark: SparkSession, data_dir: str, periods: int = 10) -> DataFrame:
+    """A user series function (10-row momentum of close) applied per run, split and ticker."""
+    from panelcast.operators.custom import apply_series_function, momentum
+
+    d = apply_series_function(stages.splits(spark, data_dir), feat.SERIES_KEYS, momentum(periods), "momentum", lookback=periods)
+    return d.select("run_id", "split", "ticker", "Date", "file_path", "line_no", "Close", "momentum")
