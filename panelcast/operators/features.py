@@ -101,3 +101,25 @@ def keep_selected(rows: DataFrame, run_config: DataFrame) -> DataFrame:
     if every:
         keep = keep | F.col("run_id").isin(*every)
     return d.filter(keep).drop("_listed")
+
+
+def warmup_trim_counts(split_rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Per (run, split) present in the split table: rows before and after the trim, and tickers kept.
+
+    Both sides are reduced to one row per (run, split) before they meet, so
+    the join is between two tables of at most runs x 3 rows.
+    """
+    rows_in = split_rows.groupBy("run_id", "split").agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_out = features.groupBy("run_id", "split").agg(
+        F.count(F.lit(1)).alias("rows_out"), F.countDistinct("ticker").alias("tickers_out")
+    )
+    d = rows_in.join(rows_out, ["run_id", "split"], "left")
+    out = F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint")
+    return d.select(
+        F.col("run_id").cast("bigint").alias("run_id"),
+        "split",
+        F.col("rows_in").cast("bigint").alias("rows_in"),
+        out.alias("rows_out"),
+        (F.col("rows_in") - out).cast("bigint").alias("dropped"),
+        F.coalesce(F.col("tickers_out"), F.lit(0)).cast("bigint").alias("tickers_out"),
+    )

@@ -30,7 +30,7 @@ def history_epochs(histories: DataFrame) -> DataFrame:
         "history_id", "run_id", "model", "trial", "written_at", *ARRAYS,
         F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("epoch"),
     )
-    vals = [F.when(F.col("epoch") <= F.size(a), _clean(F.col(a))[F.col("epoch") - 1]).alias(a) for a in ARRAYS]
+    vals = [F.get(_clean(F.col(a)), F.col("epoch") - 1).alias(a) for a in ARRAYS]
     return d.select("history_id", "run_id", "model", "trial", "written_at", F.col("epoch").cast("int"), *vals)
 
 
@@ -64,7 +64,7 @@ def best_epoch(histories: DataFrame) -> DataFrame:
         F.when(~F.col("_none"), F.col("epochs_raw")).alias("epochs"),
         F.when(~F.col("_none"), F.col("_b.e")).cast("int").alias("best_epoch"),
         F.when(~F.col("_none"), F.col("_b.v")).alias("best_val_loss"),
-        F.when(~F.col("_none") & (F.col("_b.e") <= F.size("val_mae")), F.col("val_mae")[F.col("_b.e") - 1]).alias("best_val_mae"),
+        F.when(~F.col("_none"), F.get(F.col("val_mae"), F.col("_b.e") - 1)).alias("best_val_mae"),
     )
 
 
@@ -101,8 +101,10 @@ def early_stop_epoch(histories: DataFrame, run_config: DataFrame) -> DataFrame:
     stops = F.filter(
         F.transform(F.col("_last"), lambda li, i: F.when((i + 1) - li >= F.col("patience"), i + 1)), lambda v: v.isNotNull()
     )
-    d = d.withColumn("_stop", F.element_at(stops, 1))
-    best = F.when(F.col("_stop").isNotNull(), F.col("_last")[F.col("_stop") - 1]).otherwise(F.element_at(F.col("_last"), -1))
+    d = d.withColumn("_stop", F.get(stops, 0))
+    best = F.when(F.col("_stop").isNotNull(), F.get(F.col("_last"), F.col("_stop") - 1)).otherwise(
+        F.get(F.col("_last"), F.size("_last") - 1)
+    )
     return d.select(
         "history_id", "run_id", "model", F.col("patience").cast("int"),
         best.cast("int").alias("best_epoch"),
