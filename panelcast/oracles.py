@@ -331,3 +331,11 @@ rec AS (
 )
 SELECT n.ticker, n."Date", n.file_path, n.line_no, CASE WHEN n.rn >= 12 THEN r.y END AS "EMA_12"
 FROM num n JOIN rec r USING (ticker, rn)"""
+
+ORACLE_SQL["ragged_history_report"] = r"""
+SELECT history_id, run_id, model, trial, loss_len, val_loss_len, mae_len, val_mae_len FROM (
+  SELECT history_id, run_id, model, trial,
+         coalesce(len(loss), 0) AS loss_len, coalesce(len(val_loss), 0) AS val_loss_len,
+         coalesce(len(mae), 0) AS mae_len, coalesce(len(val_mae), 0) AS val_mae_len
+  FROM fit_histories)
+WHERE greatest(loss_len, val_loss_len, mae_len, val_mae_len) <> least(loss_len, val_loss_len, mae_len, val_mae_len)"""

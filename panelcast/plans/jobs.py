@@ -323,10 +323,12 @@ def early_stop_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.early_stop_epoch(t.fit_histories, t.run_config)
 
 
-# ---- stand-in panels from other tables ----------------------------------------
-
+def ragged_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories whose four per-epoch arrays differ in length (a missing array counts as empty)."""
+    return history.ragged_histories(_histories(spark, data_dir))
 
 
+# ---- stand-in panels from other tables ----------------------------------------
 
 def orders_priority_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.orders_priority_bars(stages.tables(spark, data_dir).orders)
