@@ -9,6 +9,8 @@ does not list stay null and are ignored by the drop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,19 +61,30 @@ def _schedules(run_config: DataFrame):
     return sched_df, member_df
 
 
-def build_features(panel: DataFrame, run_config: DataFrame) -> DataFrame:
+def build_features(
+    panel: DataFrame,
+    run_config: DataFrame,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Indicator-extended, warm-up-trimmed rows of every run's split table.
 
     Equal to computing the indicators on each run's split rows (series keyed
     by run, split and ticker), but every distinct series is computed once:
     series are keyed by split schedule (the pair of bounds), and the rows are
     then handed to each run of the schedule that selects their ticker.
+
+    ``store``, when given, stores the schedule-tagged rows and returns them
+    read back; numbering the rows of a series reads its input twice (chunk
+    counts and positions), so storing keeps the parse of the raw lines to
+    one pass.
     """
     from panelcast.operators.runs import materialize_splits
 
     names = run_indicator_names(run_config)
     sched, members = _schedules(run_config)
     series = materialize_splits(panel, sched)
+    if store is not None:
+        series = store(series)
     d = add_indicators(series, SERIES_KEYS, names=names).withColumnRenamed("run_id", "_sched")
     d = d.join(broadcast_checked(members), "_sched")
     d = keep_selected(d, run_config)

@@ -70,20 +70,24 @@ def file_verdicts(files: DataFrame) -> DataFrame:
 
 
 def accepted_files(files: DataFrame) -> DataFrame:
-    """Paths of the files ingest reads."""
-    return file_verdicts(files).filter(F.col("status") == "accepted").select("file_path")
+    """Paths of the files ingest reads, with the ticker each one delivers."""
+    return file_verdicts(files).filter(F.col("status") == "accepted").select("file_path", "ticker")
 
 
 def _parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of accepted files with their parsed values, before any line is dropped."""
-    return lines.join(accepted_files(files), "file_path", "left_semi").select(
+    """Lines of accepted files with their parsed values, before any line is dropped.
+
+    The ticker comes with the file's verdict (one row per file), so the
+    file name is parsed once per file, not once per line.
+    """
+    return lines.join(accepted_files(files), "file_path").select(
         "line_id",
         "file_path",
         "line_no",
         "date_field",
         "close_field",
         "extra_field",
-        ticker_from_path(F.col("file_path")).alias("ticker"),
+        "ticker",
         parse_stamp(F.col("date_field")).alias("Date"),
         parse_number(F.col("open_field")).alias("Open"),
         parse_number(F.col("high_field")).alias("High"),

@@ -48,21 +48,20 @@ def split_of(date, train_end, val_end):
 def materialize_splits(panel: DataFrame, run_config: DataFrame) -> DataFrame:
     """Panel rows tagged with run and split, for every run selecting the row's ticker.
 
-    Runs listing tickers are joined on ticker with the (run, ticker) pairs,
-    a settings-sized table shipped to every task; runs taking all tickers are
-    attached by exploding their id list, so no join on the (possibly hot)
+    One pass over the panel: each row meets, by a join on ticker with a
+    settings-sized table shipped to every task, the ids of the runs listing
+    its ticker; the ids of runs taking all tickers are added as a literal
+    list, and the row is repeated once per id. No join on the (possibly hot)
     ticker key shuffles the panel.
     """
     every = all_ticker_runs(run_config)
-    pairs = broadcast_checked(run_tickers(run_config))
+    listed = broadcast_checked(
+        run_tickers(run_config).groupBy("ticker").agg(F.collect_set("run_id").alias("_listed"))
+    )
     bounds = broadcast_checked(run_config.select("run_id", "train_end", "val_end"))
-    listed = panel.join(pairs, "ticker")
-    parts = [listed]
-    if every:
-        parts.append(panel.withColumn("run_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in every]))))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
+    every_ids = F.array(*[F.lit(i).cast("bigint") for i in every]) if every else F.array().cast("array<bigint>")
+    ids = F.array_union(every_ids, F.coalesce(F.col("_listed"), F.array().cast("array<bigint>")))
+    tagged = panel.join(listed, "ticker", "left").withColumn("run_id", F.explode(ids)).drop("_listed")
     tagged = tagged.join(bounds, "run_id")
     return tagged.select(
         F.col("run_id").cast("bigint").alias("run_id"),

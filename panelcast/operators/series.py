@@ -7,10 +7,11 @@ series in order, but a single hot key may hold a large share of all rows, so
 instead cut into blocks of ``block_rows`` consecutive rows:
 
 1. ``number_rows`` gives every row its 1-based position ``_rn`` in its series
-   and the series length ``_n``. Rows are ranked within (key, hour of the time
-   column) chunks, chunk sizes are prefix-summed over a table of one row per
-   chunk (bounded by the calendar per key, not by the data), and the chunk
-   offsets are joined back.
+   and the series length ``_n``. Rows are ranked and counted within (key, hour
+   of the time column) chunks in one window pass, chunk sizes are prefix-summed
+   over a table of one row per chunk (bounded by the calendar per key, not by
+   the data), and the chunk offsets are joined back. Both branches read the
+   same shuffle, so the input is computed once.
 2. ``with_blocks`` sends each row to block ``(_rn - 1) div block_rows`` and
    also copies the last ``halo_rows`` rows of every block into the next one,
    so a window frame reaching back up to ``halo_rows`` rows finds its rows in
@@ -65,23 +66,43 @@ def number_rows(
     keys = list(keys)
     chunk = "_chunk"
     d = df.withColumn(chunk, F.date_trunc(chunk_unit, F.col(time_col)))
-    # chunk sizes from a partial aggregate of the input (no sort), ranks within a chunk by a window
-    counts = d.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_cnt"))
-    d = d.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(*order)))
-    run = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(
+    # position and size of every chunk from one window pass, so the input is evaluated once
+    in_chunk = Window.partitionBy(*keys, chunk).orderBy(*order)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = d.withColumn("_pos", F.row_number().over(in_chunk)).withColumn("_cnt", F.count(F.lit(1)).over(whole_chunk))
+    # one row per chunk (bounded by the calendar per key, not by the data) carries the prefix sums
+    firsts = d.filter(F.col("_pos") == 1).select(*keys, chunk, "_cnt")
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(
         *keys,
         chunk,
-        (F.sum("_cnt").over(run) - F.col("_cnt")).alias("_off"),
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias(N),
     )
     return (
         d.join(offsets, [*keys, chunk])
         .withColumn(RN, (F.col("_off") + F.col("_pos")).cast("bigint"))
-        .drop(chunk, "_pos", "_off")
+        .drop(chunk, "_pos", "_off", "_cnt")
     )
 
 
+WINDOW_BUFFER_CONF = "spark.sql.windowExec.buffer.in.memory.threshold"
+
+
+def fit_window_buffer(spark, rows: int) -> None:
+    """Let window operators hold ``rows`` rows per partition in their in-memory buffer.
+
+    A window partition of the block layout never exceeds one block plus its
+    halo. Spark's default buffer holds 4,096 rows and switches to a slower
+    external row array beyond that; raising it to the block bound keeps every
+    window of the layout on the in-memory path. The setting is only raised,
+    never lowered.
+    """
+    current = int(spark.conf.get(WINDOW_BUFFER_CONF, "4096"))
+    if current < rows:
+        spark.conf.set(WINDOW_BUFFER_CONF, str(rows))
+
+
 def with_blocks(
     df: DataFrame,
     block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -90,6 +111,7 @@ def with_blocks(
     """Assign numbered rows to blocks and copy each block's tail into the next block."""
     if not 0 <= halo_rows <= block_rows:
         raise ValueError("halo_rows must lie between 0 and block_rows")
+    fit_window_buffer(df.sparkSession, block_rows + halo_rows)
     own = F.floor((F.col(RN) - 1) / F.lit(block_rows)).cast("bigint")
     tail = ((F.col(RN) - 1) % F.lit(block_rows)) >= F.lit(block_rows - halo_rows)
     has_next = F.col(N) > (own + 1) * F.lit(block_rows)

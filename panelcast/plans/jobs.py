@@ -215,7 +215,8 @@ def scaled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.inverse_scale(stages.scaled(spark, data_dir), stages.scalers(spark, data_dir))
+    f = stages.features(spark, data_dir)
+    return scaling.inverse_scale(stages.scaled(spark, data_dir, f), stages.scalers(spark, data_dir, f))
 
 
 def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,8 +376,9 @@ def _learning_inputs(spark, data_dir):
 
     rc = stages.tables(spark, data_dir).run_config
     base = fresh_dir(spark, "learning")
-    scalers = write_table(stages.scalers(spark, data_dir), f"{base}/scalers")
-    scaled = scaling.scale_sequences(stages.samples(spark, data_dir), scalers, rc)
+    f = stages.features(spark, data_dir)
+    scalers = write_table(stages.scalers(spark, data_dir, f), f"{base}/scalers")
+    scaled = scaling.scale_sequences(stages.samples(spark, data_dir, f), scalers, rc)
     scaled = write_table(scaled, f"{base}/scaled", ["run_id", "split"])
     return rc, scalers, scaled
 

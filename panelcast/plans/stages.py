@@ -1,9 +1,12 @@
 """The shared stages of the workload, each built lazily from a data folder.
 
 ``panel`` -> ``splits`` -> ``features`` -> ``samples`` -> ``scalers`` ->
-``scaled``: every job composes these. They are plain lazy DataFrames; the
-pipeline in ``plans.pipeline`` writes each stage to a table and reads it
-back, which cuts the lineage between stages on a cluster.
+``scaled``: every job composes these. The feature stage, which every later
+stage reads more than once (positions, counts and windows), is stored as a
+table partitioned by run and split and read back, so its indicator plan runs
+once per call, as are the split-tagged rows it is computed from; the other
+stages are lazy. The pipeline in ``plans.pipeline``
+writes every stage.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features as feat
 from panelcast.operators import ingest, runs, scaling, sequences
+from panelcast.sources.stored import stage_table
 from panelcast.sources.tables import Tables
 
 
@@ -29,17 +33,24 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_features(panel(spark, data_dir), tables(spark, data_dir).run_config)
+    def store(df: DataFrame) -> DataFrame:
+        return stage_table(df, "series", ["run_id", "split"])
 
+    built = feat.build_features(panel(spark, data_dir), tables(spark, data_dir).run_config, store=store)
+    return stage_table(built, "features", ["run_id", "split"])
 
-def samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.build_sequences(features(spark, data_dir), tables(spark, data_dir).run_config)
 
+def samples(spark: SparkSession, data_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
+    f = features(spark, data_dir) if feature_rows is None else feature_rows
+    return sequences.build_sequences(f, tables(spark, data_dir).run_config)
 
-def scalers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.fit_scalers(features(spark, data_dir), tables(spark, data_dir).run_config)
 
+def scalers(spark: SparkSession, data_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
+    f = features(spark, data_dir) if feature_rows is None else feature_rows
+    return scaling.fit_scalers(f, tables(spark, data_dir).run_config)
 
-def scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def scaled(spark: SparkSession, data_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
     rc = tables(spark, data_dir).run_config
-    return scaling.scale_sequences(samples(spark, data_dir), scalers(spark, data_dir), rc)
+    f = features(spark, data_dir) if feature_rows is None else feature_rows
+    return scaling.scale_sequences(samples(spark, data_dir, f), scalers(spark, data_dir, f), rc)

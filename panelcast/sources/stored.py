@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (optionally partitioned) and return the stored table read back."""
+    """Write ``df`` as Parquet (optionally partitioned) and return the stored table read back.
+
+    The read-back table has the written schema and column order; partition
+    columns keep their types instead of being inferred from folder names.
+    """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
@@ -28,3 +32,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_text_list(df: DataFrame, column: str, path: str) -> None:
     """Write one value per line, in the frame's order, as a single text file."""
     df.select(column).coalesce(1).write.mode("overwrite").text(path)
+
+
+def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store an intermediate result in a new folder under the shared work folder and read it back.
+
+    Used where a result feeds more than one branch of a later plan: the
+    stored table is computed once, and its lineage ends at the write, so a
+    lost executor recomputes from the table, not from the raw inputs.
+    """
+    from panelcast.session import fresh_dir
+
+    return write_table(df, fresh_dir(df.sparkSession, name), partition_by)
