@@ -339,3 +339,85 @@ SELECT history_id, run_id, model, trial, loss_len, val_loss_len, mae_len, val_ma
          coalesce(len(mae), 0) AS mae_len, coalesce(len(val_mae), 0) AS val_mae_len
   FROM fit_histories)
 WHERE greatest(loss_len, val_loss_len, mae_len, val_mae_len) <> least(loss_len, val_loss_len, mae_len, val_mae_len)"""
+
+ORACLE_SQL["rsi_14"] = f"""WITH RECURSIVE {NUMBERED_CTE},
+mv AS (
+  SELECT ticker, rn, greatest(coalesce("Close" - lag("Close") OVER w, 0), 0) AS up,
+         greatest(-coalesce("Close" - lag("Close") OVER w, 0), 0) AS down
+  FROM num WINDOW w AS (PARTITION BY ticker ORDER BY rn)
+),
+rec AS (
+  SELECT ticker, rn, up AS u, down AS d FROM mv WHERE rn = 1
+  UNION ALL
+  SELECT m.ticker, m.rn, m.up / 14.0 + (1 - 1 / 14.0) * r.u, m.down / 14.0 + (1 - 1 / 14.0) * r.d
+  FROM rec r JOIN mv m ON m.ticker = r.ticker AND m.rn = r.rn + 1
+)
+SELECT n.ticker, n."Date", n.file_path, n.line_no,
+  CASE WHEN n.rn >= 14 THEN CASE WHEN r.d = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + r.u / r.d) END END AS "RSI_14"
+FROM num n JOIN rec r USING (ticker, rn)"""
+
+ORACLE_SQL["macd"] = f"""WITH RECURSIVE {NUMBERED_CTE},
+rec AS (
+  SELECT ticker, rn, "Close" AS e12, "Close" AS e26 FROM num WHERE rn = 1
+  UNION ALL
+  SELECT n.ticker, n.rn, 2.0 / 13 * n."Close" + (1 - 2.0 / 13) * r.e12, 2.0 / 27 * n."Close" + (1 - 2.0 / 27) * r.e26
+  FROM rec r JOIN num n ON n.ticker = r.ticker AND n.rn = r.rn + 1
+),
+m AS (SELECT ticker, rn, CASE WHEN rn >= 26 THEN e12 - e26 END AS macd FROM rec),
+sig AS (
+  SELECT ticker, rn, macd AS s FROM m WHERE rn = 26
+  UNION ALL
+  SELECT m.ticker, m.rn, 0.2 * m.macd + 0.8 * g.s FROM sig g JOIN m ON m.ticker = g.ticker AND m.rn = g.rn + 1
+)
+SELECT n.ticker, n."Date", n.file_path, n.line_no, m.macd AS "MACD", CASE WHEN n.rn >= 34 THEN g.s END AS "MACD_signal"
+FROM num n JOIN m USING (ticker, rn) LEFT JOIN sig g USING (ticker, rn)"""
+
+ORACLE_SQL["early_stop_epoch"] = r"""
+WITH h AS (
+  SELECT f.history_id, f.run_id, f.model, r.patience, f.val_loss
+  FROM fit_histories f LEFT JOIN run_config r USING (run_id) WHERE f.val_loss IS NOT NULL
+),
+e AS (SELECT history_id, patience, val_loss, unnest(range(1, len(val_loss) + 1)) AS epoch FROM h),
+i AS (SELECT *, CASE WHEN epoch = 1 OR val_loss[epoch] < list_min(val_loss[1:epoch - 1]) THEN epoch END AS imp FROM e),
+l AS (SELECT *, max(imp) OVER (PARTITION BY history_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_imp FROM i),
+s AS (SELECT history_id, min(epoch) FILTER (WHERE epoch - last_imp >= patience) AS stop_epoch FROM l GROUP BY history_id),
+b AS (
+  SELECT l.history_id, max(l.imp) FILTER (WHERE s.stop_epoch IS NULL OR l.epoch <= s.stop_epoch) AS best_epoch
+  FROM l JOIN s USING (history_id) GROUP BY l.history_id
+)
+SELECT h.history_id, h.run_id, h.model, CAST(h.patience AS INT) AS patience, CAST(b.best_epoch AS INT) AS best_epoch,
+  CAST(s.stop_epoch AS INT) AS stop_epoch, coalesce(s.stop_epoch = len(h.val_loss), false) AS ends_at_stop
+FROM h LEFT JOIN s USING (history_id) LEFT JOIN b USING (history_id)"""
+
+# Feature rows without their values: a row survives the trim when its position in its
+# (run, split, ticker) series reaches the longest warm-up of the run's indicators
+# (SMA_20 20, SMA_50 50, EMA_12 12, RSI_14 14, MACD with its signal 34, BB 20) and its
+# Open, High and Low are present.
+FEATURE_ROWS_CTE = SPLITS_CTE + r""",
+snum AS (SELECT s.*, row_number() OVER (PARTITION BY run_id, split, ticker ORDER BY "Date", file_path, line_no) AS rn FROM splits s),
+warm AS (
+  SELECT run_id, lookback, horizon, greatest(1,
+    CASE WHEN list_contains(indicators, 'SMA_20') THEN 20 ELSE 1 END,
+    CASE WHEN list_contains(indicators, 'SMA_50') THEN 50 ELSE 1 END,
+    CASE WHEN list_contains(indicators, 'EMA_12') THEN 12 ELSE 1 END,
+    CASE WHEN list_contains(indicators, 'RSI_14') THEN 14 ELSE 1 END,
+    CASE WHEN list_contains(indicators, 'MACD') THEN 34 ELSE 1 END,
+    CASE WHEN list_contains(indicators, 'BB') THEN 20 ELSE 1 END) AS w
+  FROM run_config
+),
+frows AS (
+  SELECT n.*, w.lookback, w.horizon FROM snum n JOIN warm w USING (run_id)
+  WHERE n.rn >= w.w AND n."Open" IS NOT NULL AND n."High" IS NOT NULL AND n."Low" IS NOT NULL
+)"""
+
+ORACLE_SQL["warmup_trim_counts"] = f"""WITH {FEATURE_ROWS_CTE}
+SELECT i.run_id, i.split, CAST(i.rows_in AS BIGINT) AS rows_in, CAST(coalesce(o.rows_out, 0) AS BIGINT) AS rows_out,
+  CAST(i.rows_in - coalesce(o.rows_out, 0) AS BIGINT) AS dropped, CAST(coalesce(o.tickers_out, 0) AS BIGINT) AS tickers_out
+FROM (SELECT run_id, split, count(*) AS rows_in FROM splits GROUP BY run_id, split) i
+LEFT JOIN (SELECT run_id, split, count(*) AS rows_out, count(DISTINCT ticker) AS tickers_out FROM frows GROUP BY run_id, split) o
+USING (run_id, split)"""
+
+ORACLE_SQL["sequence_eligibility"] = f"""WITH {FEATURE_ROWS_CTE}
+SELECT run_id, split, ticker, CAST(count(*) AS BIGINT) AS n, count(*) > any_value(lookback + horizon) AS eligible,
+  CAST(CASE WHEN count(*) > any_value(lookback + horizon) THEN count(*) - any_value(lookback + horizon) + 1 ELSE 0 END AS BIGINT) AS samples
+FROM frows GROUP BY run_id, split, ticker"""
