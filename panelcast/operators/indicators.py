@@ -39,67 +39,41 @@ ALL_INDICATOR_COLUMNS = [c for cols in INDICATOR_COLUMNS.values() for c in cols]
 PRICE_FEATURES = ["Open", "High", "Low", "Close"]
 
 
-def _add_sma(d: DataFrame, keys: Sequence[str], rows: int, out: str) -> DataFrame:
-    return d.withColumn(out, F.when(F.col(S.RN) >= rows, S.rolling(F.avg("Close"), keys, rows)))
-
-
-def _add_bollinger(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    m = S.rolling(F.avg("Close"), keys, 20)
-    s = S.rolling(F.stddev_pop("Close"), keys, 20)
-    ok = F.col(S.RN) >= 20
-    return d.withColumn("BB_high", F.when(ok, m + 2 * s)).withColumn("BB_low", F.when(ok, m - 2 * s))
-
-
-def _add_ema12(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return S.ema_column(d, keys, "Close", 2.0 / 13.0, "EMA_12", min_periods=12)
-
-
-def _add_rsi(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    diff = F.when(F.col(S.RN) > 1, F.col("Close") - S.lag_in_series("Close", keys, 1)).otherwise(F.lit(0.0))
-    d = d.withColumn("_up", F.greatest(diff, F.lit(0.0))).withColumn("_down", F.greatest(-diff, F.lit(0.0)))
-    d = S.ema_column(d, keys, "_up", 1.0 / 14.0, "_U")
-    d = S.ema_column(d, keys, "_down", 1.0 / 14.0, "_D")
-    rsi = F.when(F.col("_D") == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.col("_U") / F.col("_D")))
-    return d.withColumn("RSI_14", F.when(F.col(S.RN) >= 14, rsi)).drop("_up", "_down", "_U", "_D")
-
-
-def _add_macd(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    d = S.ema_column(d, keys, "Close", 2.0 / 13.0, "_E12")
-    d = S.ema_column(d, keys, "Close", 2.0 / 27.0, "_E26")
-    d = d.withColumn("MACD", F.when(F.col(S.RN) >= 26, F.col("_E12") - F.col("_E26")))
-    d = S.ema_column(d, keys, "MACD", 0.2, "MACD_signal", seed_rn=26, min_periods=9)
-    return d.drop("_E12", "_E26")
-
-
-def _add_change(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return d.withColumn("change", F.col("Close") - S.lag_in_series("Close", keys, 1))
-
-
 def dilated_lags(weights: Sequence[float] = (0.5, 0.3, 0.2), dilations: Sequence[int] = (1, 2, 4, 8)):
     """Builder of causal dilated lag columns ``lag_d`` for the given kernel weights."""
     w0, w1, w2 = weights
 
     def build(d: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cols = []
         for dil in dilations:
             c1 = F.coalesce(S.lag_in_series("Close", keys, dil), F.lit(0.0))
             c2 = F.coalesce(S.lag_in_series("Close", keys, 2 * dil), F.lit(0.0))
-            d = d.withColumn(f"lag_{dil}", w0 * F.col("Close") + w1 * c1 + w2 * c2)
-        return d
+            cols.append((w0 * F.col("Close") + w1 * c1 + w2 * c2).alias(f"lag_{dil}"))
+        return d.select("*", *cols)
 
     build.halo = 2 * max(dilations)
     return build
 
 
-# Column builders by output name; each adds its columns to a block-laid-out frame.
-BUILDERS: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
-    "SMA_20": lambda d, k: _add_sma(d, k, 20, "SMA_20"),
-    "SMA_50": lambda d, k: _add_sma(d, k, 50, "SMA_50"),
-    "EMA_12": _add_ema12,
-    "RSI_14": _add_rsi,
-    "MACD": _add_macd,
-    "BB": _add_bollinger,
-    "change": _add_change,
-}
+# Indicator names add_indicators accepts; "change" is the first difference of close.
+NAMES = ["SMA_20", "SMA_50", "EMA_12", "RSI_14", "MACD", "BB", "change"]
+
+
+def _block_order_columns(names: Sequence[str], keys: Sequence[str]) -> dict:
+    """Columns from plain windows over the block order: rolling means and deviations, previous close."""
+    rn = F.col(S.RN)
+    cols = {}
+    if "SMA_20" in names:
+        cols["SMA_20"] = F.when(rn >= 20, S.rolling(F.avg("Close"), keys, 20))
+    if "SMA_50" in names:
+        cols["SMA_50"] = F.when(rn >= 50, S.rolling(F.avg("Close"), keys, 50))
+    if "BB" in names:
+        m, sd = S.rolling(F.avg("Close"), keys, 20), S.rolling(F.stddev_pop("Close"), keys, 20)
+        cols["BB_high"] = F.when(rn >= 20, m + 2 * sd)
+        cols["BB_low"] = F.when(rn >= 20, m - 2 * sd)
+    if "RSI_14" in names or "change" in names:
+        cols["_prev"] = S.lag_in_series("Close", keys, 1)
+    return cols
 
 
 def _halo_for(names: Sequence[str], extra: Sequence[Callable] = ()) -> int:
@@ -114,7 +88,7 @@ def _halo_for(names: Sequence[str], extra: Sequence[Callable] = ()) -> int:
 def add_indicators(
     df: DataFrame,
     keys: Sequence[str],
-    names: Sequence[str] = tuple(BUILDERS),
+    names: Sequence[str] = tuple(NAMES),
     extra: Sequence[Callable[[DataFrame, Sequence[str]], DataFrame]] = (),
     order: Sequence[str] = ORDER,
     time_col: str = "Date",
@@ -126,14 +100,48 @@ def add_indicators(
     ``extra`` holds further builders (such as ``dilated_lags()``) run in the
     same block layout. With ``keep_position`` the series position ``_rn`` and
     length ``_n`` stay on the result.
+
+    Window expressions are added level by level, each level in one
+    projection, so that all windows of a level share one window operator:
+    plain windows over the block order (rolling means, deviations, the
+    previous close), then every first-level recurrence (the 12- and 26-row
+    averages of close, Wilder's up and down moves), then the MACD signal,
+    which recurs over the MACD line.
     """
+    unknown = [n for n in names if n not in NAMES]
+    if unknown:
+        raise ValueError(f"unknown indicator names: {unknown}")
     keys = list(keys)
+    rn = F.col(S.RN)
     halo = _halo_for(names, extra)
     d = S.number_rows(df, keys, order, time_col)
     d = S.with_blocks(d, block_rows=max(block_rows, halo), halo_rows=halo)
-    for name in names:
-        d = BUILDERS[name](d, keys)
+    first = _block_order_columns(names, keys)
+    if first:
+        d = d.select("*", *[c.alias(n) for n, c in first.items()])
     for b in extra:
         d = b(d, keys)
+    specs = []
+    if "EMA_12" in names or "MACD" in names:
+        specs.append(("_E12", "Close", 2.0 / 13.0, 1, 1))
+    if "MACD" in names:
+        specs.append(("_E26", "Close", 2.0 / 27.0, 1, 1))
+    if "RSI_14" in names:
+        move = F.when(rn > 1, F.col("Close") - F.col("_prev")).otherwise(F.lit(0.0))
+        d = d.withColumn("_up", F.greatest(move, F.lit(0.0))).withColumn("_down", F.greatest(-move, F.lit(0.0)))
+        specs += [("_U", "_up", 1.0 / 14.0, 1, 1), ("_D", "_down", 1.0 / 14.0, 1, 1)]
+    if specs:
+        d = S.add_recurrences(d, keys, specs)
+    if "EMA_12" in names:
+        d = d.withColumn("EMA_12", F.when(rn >= 12, F.col("_E12")))
+    if "RSI_14" in names:
+        rsi = F.when(F.col("_D") == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.col("_U") / F.col("_D")))
+        d = d.withColumn("RSI_14", F.when(rn >= 14, rsi))
+    if "MACD" in names:
+        d = d.withColumn("MACD", F.when(rn >= 26, F.col("_E12") - F.col("_E26")))
+        d = S.add_recurrences(d, keys, [("MACD_signal", "MACD", 0.2, 26, 9)])
+    if "change" in names:
+        d = d.withColumn("change", F.col("Close") - F.col("_prev"))
+    d = d.drop("_prev", "_up", "_down", "_U", "_D", "_E12", "_E26")
     d = S.drop_halo(d)
     return d if keep_position else d.drop(S.RN, S.N)

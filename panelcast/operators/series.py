@@ -199,3 +199,41 @@ def ema_column(
     y = F.col(loc) + F.pow(F.lit(q), F.col(t) + 1) * F.coalesce(carry, F.lit(0.0))
     d = d.withColumn(out, F.when(F.col(RN) >= seed_rn + min_periods - 1, y)).drop(t, loc)
     return d if sb == SB else d.drop(sb)
+
+
+def add_recurrences(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
+    """Add several exponential recurrences at once; see ``ema_column`` for one.
+
+    ``specs`` holds ``(out, x, alpha, seed_rn, min_periods)`` tuples. All
+    recurrences whose smoothing factor uses the shared sub-block length are
+    evaluated together: one window pass computes every sub-block sum and one
+    more pass every carry, so adding a recurrence adds expressions, not
+    window operators. Others fall back to ``ema_column`` one by one.
+    """
+    keys = list(keys)
+    shared = [s for s in specs if ema_sub_block(s[2]) == SUB_BLOCK]
+    d = df
+    for out, x, alpha, seed_rn, min_periods in specs:
+        if ema_sub_block(alpha) != SUB_BLOCK:
+            d = ema_column(d, keys, x, alpha, out, seed_rn=seed_rn, min_periods=min_periods)
+    if not shared:
+        return d
+    t = "_rec_t"
+    d = d.withColumn(t, ((F.col(RN) - F.col("_pstart")) % F.lit(SUB_BLOCK)).cast("int"))
+    local_w = Window.partitionBy(*keys, BLOCK, SB).orderBy(RN).rowsBetween(Window.unboundedPreceding, 0)
+    before = block_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+    locals_, carries, outs = [], [], []
+    for out, x, alpha, seed_rn, min_periods in shared:
+        q = 1.0 - alpha
+        xc = F.col(x) if isinstance(x, str) else x
+        weight = F.when(F.col(RN) == seed_rn, F.lit(1.0)).when(F.col(RN) > seed_rn, F.lit(alpha)).otherwise(F.lit(0.0))
+        term = F.when(weight > 0, xc * weight).otherwise(F.lit(0.0))
+        loc, carry = f"_{out}_loc", f"_{out}_carry"
+        locals_.append((F.sum(term * F.pow(F.lit(q), -F.col(t))).over(local_w) * F.pow(F.lit(q), F.col(t))).alias(loc))
+        carries.append(F.last(F.when(F.col(t) == SUB_BLOCK - 1, F.col(loc)), ignorenulls=True).over(before).alias(carry))
+        y = F.col(loc) + F.pow(F.lit(q), F.col(t) + 1) * F.coalesce(F.col(carry), F.lit(0.0))
+        outs.append(F.when(F.col(RN) >= seed_rn + min_periods - 1, y).alias(out))
+    d = d.select("*", *locals_)
+    d = d.select("*", *carries)
+    temps = {t, *[f"_{s[0]}_loc" for s in shared], *[f"_{s[0]}_carry" for s in shared]}
+    return d.select(*[c for c in d.columns if c not in temps], *outs)

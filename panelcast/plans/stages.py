@@ -3,7 +3,7 @@
 ``panel`` -> ``splits`` -> ``features`` -> ``samples`` -> ``scalers`` ->
 ``scaled``: every job composes these. The feature stage, which every later
 stage reads more than once (positions, counts and windows), is stored as a
-table partitioned by run and split and read back, so its indicator plan runs
+table and read back, so its indicator plan runs
 once per call, as are the split-tagged rows it is computed from; the other
 stages are lazy. The pipeline in ``plans.pipeline``
 writes every stage.
@@ -34,10 +34,10 @@ def splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     def store(df: DataFrame) -> DataFrame:
-        return stage_table(df, "series", ["run_id", "split"])
+        return stage_table(df, "series")
 
     built = feat.build_features(panel(spark, data_dir), tables(spark, data_dir).run_config, store=store)
-    return stage_table(built, "features", ["run_id", "split"])
+    return stage_table(built, "features")
 
 
 def samples(spark: SparkSession, data_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
