@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,29 +30,33 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables a job writes between its stages.
 
     A cluster names it in ``spark.checkpoint.dir``; that folder is used as is.
-    Only when the setting is absent (a local or test session) is a fresh
-    folder made under the system temporary directory and set as the
-    checkpoint folder, so that later calls in the same session share it.
+    Where the setting is absent, a session that runs in one process gets a new
+    folder under the system temporary directory, which later calls share. Any
+    other session is refused, since its executors would each write to a disk
+    that the others can't read.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError(f"{master}: set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="panelcast-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared work folder for one job run."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+def fresh_dir(spark: SparkSession, name: str, keep: bool = False) -> str:
+    """A new folder under the shared work folder, made through Spark's file system.
+
+    It is removed when the session's process ends, unless ``keep`` is set.
+    """
+    sc = spark.sparkContext
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    if not keep:
+        files.deleteOnExit(folder)
+    return path
