@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import kd_shards as shards
-from panelcast.llm import language_id, leaks, perplexity, simhash, source_mix
+from panelcast.llm import attention_quality, language_id, leaks, perplexity, simhash, source_mix, text_scores as scoring, warc
 from panelcast.llm.numbering import running_start
 from panelcast.sources.tables import read_table
 
@@ -28,12 +28,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by context mixing and by word counts, learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(7, 2).alias("held_out"))
+    return scoring.score_texts(docs)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's block and slot in a mix that weighs sources by the square root of their bytes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return source_mix.mix_sources(docs).select("doc_id", "source", "mix_block", "mix_slot")
 
 
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in a web archive, written and read back."""
+    pages = read_table(spark, data_dir, "pages")
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+    records = warc.archived_pages(pages)
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "error")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of four fifths of the documents."""
+    held_out = _held_out(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    scored = attention_quality.score_quality(docs, attention_quality.fit_quality(docs, labels))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the documents."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(4, 2))
