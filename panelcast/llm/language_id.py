@@ -2,7 +2,7 @@
 
 A known word adds its log frequency in each language. An unknown word is
 split into its longest character n-grams that some language knows: first
-those of five characters, then of four, and so on down to single ones.
+those of four characters, then of three, and so on down to single ones.
 
 Words and n-grams count as known from a minimum share of a language's words
 or n-grams on. That bounds the model: a language can't have more than
@@ -11,6 +11,7 @@ or n-grams on. That bounds the model: a language can't have more than
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A letter and the letters and marks after it, in Java's and in Python's syntax alike.
+from panelcast.sources.stored import stage_table
+
+# A letter and the letters and marks after it.
 WORD = r"\p{L}[\p{L}\p{M}]*"
-LONGEST_GRAM = 5
+LONGEST_GRAM = 4
+# Documents whose words a task counts at a time.
+DOCUMENTS_AT_ONCE = 1000
 MIN_SHARE = 1e-5
 # Unknown words whose scores a task remembers.
 REMEMBERED = 200_000
@@ -30,17 +35,41 @@ UNDETERMINED = "und"
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(lang, word, n) over all documents that have a language."""
-    words = docs.where("lang is not null and text is not null").select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
-    return words.groupBy("lang", "word").agg(F.count("*").alias("n"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = regex.compile(WORD).findall
+        for batch in batches:
+            for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                for lang, texts in batch[start : start + DOCUMENTS_AT_ONCE].groupby("lang")["text"]:
+                    found: Counter = Counter()
+                    for text in texts:
+                        found.update(find(text.lower()))
+                    yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
+
+    rows = docs.where("lang is not null and text is not null").select("lang", "text").mapInPandas(run, "lang string, word string, n long")
+    return rows.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
 def gram_counts(words: DataFrame) -> DataFrame:
     """(lang, size, term, n): character n-grams of all words, with a space before and after each word."""
-    padded = words.select("lang", "n", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
-    spots = F.sequence(F.lit(1), F.length("word"))
-    grams = F.flatten(F.array(*(F.transform(spots, lambda i, k=k: F.substring("word", i, F.lit(k))) for k in range(1, LONGEST_GRAM + 1))))
-    grams = padded.select("lang", "n", F.explode(F.array_distinct(grams)).alias("term")).where("term <> ' '")
-    return grams.groupBy("lang", F.length("term").alias("size"), "term").agg(F.sum("n").alias("n"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, part in batch.groupby("lang"):
+                letters = np.frombuffer(f" {' '.join(part['word'])} ".encode("utf-32-le"), np.uint32)
+                times = np.append(np.repeat(part["n"].to_numpy(), part["word"].str.len() + 1), part["n"].iloc[-1])
+                for size in range(1, LONGEST_GRAM + 1):
+                    spots = np.lib.stride_tricks.sliding_window_view(letters, size)
+                    inside = (spots[:, 1:-1] != 32).all(1) & (spots != 32).any(1)  # no space but at an end
+                    spots, weights = spots[inside], times[: len(inside)][inside]
+                    hashed = np.zeros(len(spots), np.uint64)
+                    for i in range(size):
+                        hashed = (hashed ^ spots[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+                    _, first, which = np.unique(hashed, return_index=True, return_inverse=True)
+                    terms = np.ascontiguousarray(spots[first]).view(f"<U{size}")[:, 0]
+                    yield pd.DataFrame({"lang": lang, "size": size, "term": terms, "n": np.bincount(which, weights).astype(np.int64)})
+
+    return words.mapInPandas(run, "lang string, size int, term string, n long").groupBy("lang", "size", "term").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel:
@@ -95,8 +124,8 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all documents; rows without either teach nothing."""
-    words = word_counts(docs)
-    terms = words.select("lang", F.lit(0).alias("size"), F.col("word").alias("term"), "n").unionByName(gram_counts(words))
+    words = stage_table(word_counts(docs), "language-words")
+    terms = words.select("lang", F.lit(0).alias("size"), F.col("word").alias("term"), "n").unionByName(stage_table(gram_counts(words), "language-grams"))
     totals = terms.groupBy("lang", "size").agg(F.sum("n").alias("all"))
     known = terms.join(F.broadcast(totals), ["lang", "size"]).withColumn("share", F.col("n") / F.col("all")).where(F.col("share") >= min_share)
     return LanguageModel(known.select("lang", "size", "term", "share").toPandas(), min_share)
