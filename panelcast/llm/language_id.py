@@ -99,27 +99,27 @@ class LanguageModel:
 
     def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float]]:
         """(language, probability) of each text."""
-        find, rows, spots = regex.compile(WORD).findall, [], {}
+        find, spots = regex.compile(WORD).findall, {}
+        rows = np.zeros((REMEMBERED, len(self.languages)), np.float32)
         for text in texts:
-            total, n = np.zeros(len(self.languages)), 0
             picked = []
             for word in find((text or "").lower()):
                 spot = spots.get(word)
                 if spot is None:
-                    spot = spots[word] = len(rows)
-                    rows.append(self.scores_of(word))
+                    spot = spots[word] = len(spots)
+                    if spot == len(rows):
+                        rows = np.concatenate([rows, np.zeros_like(rows)])
+                    rows[spot] = self.scores_of(word)
                 picked.append(spot)
-                n += 1
-            if not n or not self.languages:
+            if not picked or not self.languages:
                 yield UNDETERMINED, 0.0
                 continue
-            for spot, times in zip(*np.unique(picked, return_counts=True)):
-                total += times * rows[spot]
+            total = rows[picked].sum(0, dtype=np.float64)
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             yield self.languages[best], float(odds[best] / odds.sum())
-            if len(rows) > REMEMBERED:
-                rows, spots = [], {}
+            if len(spots) >= REMEMBERED:
+                rows, spots = rows[:REMEMBERED], {}
 
 
 def fit_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
