@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import series as S
@@ -136,7 +136,11 @@ def add_indicators(
         d = d.withColumn("EMA_12", F.when(rn >= 12, F.col("_E12")))
     if "RSI_14" in names:
         rsi = F.when(F.col("_D") == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.col("_U") / F.col("_D")))
-        d = d.withColumn("RSI_14", F.when(rn >= 14, rsi))
+        # Rows without a move shrink both averages alike, which leaves the index where it was. Holding it there
+        # keeps it right when a long flat stretch has made both averages vanish.
+        moved = F.when((F.col("_up") > 0) | (F.col("_down") > 0), rsi)
+        held = F.last(moved, ignorenulls=True).over(S.block_window(keys).rowsBetween(Window.unboundedPreceding, 0))
+        d = d.withColumn("RSI_14", F.when(rn >= 14, F.coalesce(held, rsi)))
     if "MACD" in names:
         d = d.withColumn("MACD", F.when(rn >= 26, F.col("_E12") - F.col("_E26")))
         d = S.add_recurrences(d, keys, [("MACD_signal", "MACD", 0.2, 26, 9)])

@@ -12,7 +12,7 @@ PANEL_ORDER = ["ticker", "Date", "file_path", "line_no"]
 
 def coverage_years(first, last):
     """Whole days between two times, rounded down, divided by 365."""
-    return F.floor((F.unix_seconds(F.to_timestamp(last)) - F.unix_seconds(F.to_timestamp(first))) / 86400.0) / 365.0
+    return F.timestamp_diff("DAY", F.to_timestamp(first), F.to_timestamp(last)) / 365.0
 
 
 def panel_profile(panel: DataFrame, accepted_files: int) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from panelcast.operators import indicators as ind
 from panelcast.operators import series as S
+from panelcast.operators.profile import coverage_years
 
 SCHEMA = "ticker string, Date timestamp, file_path string, line_no int, Open double, High double, Low double, Close double"
 
@@ -83,3 +84,25 @@ def test_halo_rows_do_not_survive(prices):
     d = S.with_blocks(S.number_rows(df, ["ticker"], ind.ORDER, "Date"), block_rows=1024, halo_rows=100)
     assert d.filter("_halo").count() == 4 * 100
     assert S.drop_halo(d).count() == df.count()
+
+
+@pytest.mark.parametrize("block_rows", [8192, S.DEFAULT_BLOCK_ROWS])
+def test_indicators_hold_through_a_long_flat_stretch(spark, block_rows):
+    close = [*(100 + np.cumsum(np.random.default_rng(3).normal(0, 1, 100))), *[90.0] * 4000]
+    day0 = dt.datetime(2000, 1, 1)
+    pdf = pd.DataFrame([("FLAT", day0 + dt.timedelta(days=i), "f", i + 1, 1.0, 2.0, 0.5, float(c)) for i, c in enumerate(close)], columns=[c.split()[0] for c in SCHEMA.split(", ")])
+    got = ind.add_indicators(spark.createDataFrame(pdf, SCHEMA), ["ticker"], ["RSI_14", "EMA_12"], block_rows=block_rows).toPandas().sort_values("line_no")
+    expected = _expected(pdf)
+    for name in ("RSI_14", "EMA_12"):
+        np.testing.assert_allclose(got[name].to_numpy(float), expected[name].to_numpy(float), rtol=1e-9, equal_nan=True)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_coverage_counts_whole_days_in_any_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        years = spark.sql("select timestamp'2018-01-02' a, timestamp'2020-07-02' b").select(coverage_years("a", "b")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert years == 912 / 365
