@@ -11,19 +11,19 @@ or n-grams on. That bounds the model: a language can't have more than
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources.stored import stage_table
 
-# A letter and the letters and marks after it.
-WORD = r"\p{L}[\p{L}\p{M}]*"
+# A run of letters.
+WORD = r"[^\W\d_]+"
 LONGEST_GRAM = 4
 # Documents whose words a task counts at a time.
 DOCUMENTS_AT_ONCE = 1000
@@ -37,7 +37,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(lang, word, n) over all documents that have a language."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = regex.compile(WORD).findall
+        find = re.compile(WORD).findall
         for batch in batches:
             for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
                 for lang, texts in batch[start : start + DOCUMENTS_AT_ONCE].groupby("lang")["text"]:
@@ -99,11 +99,14 @@ class LanguageModel:
 
     def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float]]:
         """(language, probability) of each text."""
-        find, spots = regex.compile(WORD).findall, {}
+        find, spots = re.compile(WORD).findall, {}
         rows = np.zeros((REMEMBERED, len(self.languages)), np.float32)
         for text in texts:
-            picked = []
-            for word in find((text or "").lower()):
+            picked, words = [], find((text or "").lower())
+            if not self.languages or not any(letter.isalpha() for word in words for letter in word):  # ends at the first
+                yield UNDETERMINED, 0.0
+                continue
+            for word in words:
                 spot = spots.get(word)
                 if spot is None:
                     spot = spots[word] = len(spots)
@@ -111,9 +114,6 @@ class LanguageModel:
                         rows = np.concatenate([rows, np.zeros_like(rows)])
                     rows[spot] = self.scores_of(word)
                 picked.append(spot)
-            if not picked or not self.languages:
-                yield UNDETERMINED, 0.0
-                continue
             total = rows[picked].sum(0, dtype=np.float64)
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
