@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -80,46 +81,50 @@ class LanguageModel:
         self.languages = sorted(terms["lang"].unique())
         lang = {name: i for i, name in enumerate(self.languages)}
         self.unseen = np.float32(np.log(min_share / 10))
-        self.places: dict[tuple[int, str], int] = {}
-        at = [self.places.setdefault(key, len(self.places)) for key in zip(terms["size"], terms["term"])]
-        self.logs = np.full((len(self.places), len(lang)), self.unseen, np.float32)
+        # Row numbers by size and term; the last row is for words of which nothing is known.
+        self.places: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        keys: dict[tuple[int, str], int] = {}
+        at = [keys.setdefault(key, len(keys)) for key in zip(terms["size"], terms["term"])]
+        for (size, term), place in keys.items():
+            self.places[size][term] = place
+        self.logs = np.full((len(keys) + 1, len(lang)), self.unseen, np.float32)
         self.logs[at, terms["lang"].map(lang).to_numpy(int)] = np.log(terms["share"])
 
-    def scores_of(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, or what its n-grams give."""
-        place = self.places.get((0, word))
+    def rows_of(self, word: str) -> list[int]:
+        """The row of a known word, or those of the longest n-grams that are known."""
+        place = self.places[0].get(word)
         if place is not None:
-            return self.logs[place]
+            return [place]
         word = f" {word} "
         for size in range(LONGEST_GRAM, 0, -1):
-            known = [p for i in range(len(word) - size + 1) if (p := self.places.get((size, word[i : i + size]))) is not None]
+            get = self.places[size].get
+            known = [p for i in range(len(word) - size + 1) if (p := get(word[i : i + size])) is not None]
             if known:
-                return self.logs[known].mean(0)
-        return np.full(len(self.languages), self.unseen)
+                return known
+        return [len(self.logs) - 1]
 
     def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float]]:
         """(language, probability) of each text."""
-        find, spots = re.compile(WORD).findall, {}
-        rows = np.zeros((REMEMBERED, len(self.languages)), np.float32)
+        find, found = re.compile(WORD).findall, {}
         for text in texts:
-            picked, words = [], find((text or "").lower())
+            words = find((text or "").lower())
             if not self.languages or not any(letter.isalpha() for word in words for letter in word):  # ends at the first
                 yield UNDETERMINED, 0.0
                 continue
+            rows = []
             for word in words:
-                spot = spots.get(word)
-                if spot is None:
-                    spot = spots[word] = len(spots)
-                    if spot == len(rows):
-                        rows = np.concatenate([rows, np.zeros_like(rows)])
-                    rows[spot] = self.scores_of(word)
-                picked.append(spot)
-            total = rows[picked].sum(0, dtype=np.float64)
+                own = found.get(word)
+                if own is None:
+                    own = found[word] = self.rows_of(word)
+                rows.append(own)
+            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+            picked = np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())
+            total = np.repeat(1 / sizes, sizes) @ self.logs[picked]  # a word's n-grams count as one word together
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             yield self.languages[best], float(odds[best] / odds.sum())
-            if len(spots) >= REMEMBERED:
-                rows, spots = rows[:REMEMBERED], {}
+            if len(found) >= REMEMBERED:
+                found = {}
 
 
 def fit_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
