@@ -150,15 +150,36 @@ def residuals(predictions: DataFrame) -> DataFrame:
     )
 
 
+def exact_medians(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """The exact median of ``column`` per group; no group is sorted or held whole.
+
+    Approximate quantiles just below and above the middle fence in a narrow
+    range. Rows under it are only counted; the distinct values inside it are
+    put in order, and the median is read off at its rank.
+    """
+    fence = F.percentile_approx(column, [0.499, 0.501], 10_000)
+    fences = rows.groupBy(*keys).agg(F.count(column).alias("_n"), fence.alias("_fence"))
+    fenced = rows.join(fences, keys).where(F.col(column) <= F.col("_fence")[1])
+    value = F.when(F.col(column) >= F.col("_fence")[0], F.col(column))  # null: below the fence
+    counts = fenced.groupBy(*keys, "_n", value.alias("_value")).agg(F.count("*").alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.col("_value").asc_nulls_first()))
+    placed = counts.withColumn("_upto", upto)
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    holds = [F.min(F.when(F.col("_upto") >= rank, F.col("_value"))) for rank in (low, high)]
+    return placed.groupBy(*keys).agg(((holds[0] + holds[1]) / 2).alias("median"))
+
+
 def residual_stats(predictions: DataFrame) -> DataFrame:
     """Mean, exact median, population std and mean absolute percent residual per group."""
-    return residuals(predictions).groupBy(*KEYS).agg(
+    rows = residuals(predictions)
+    stats = rows.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("residual").alias("mean"),
-        F.median("residual").alias("median"),
         F.stddev_pop("residual").alias("std"),
         F.avg(F.abs("pct")).alias("mean_abs_pct"),
     )
+    medians = exact_medians(rows, KEYS, "residual")
+    return stats.join(medians, KEYS, "left").select(*KEYS, "n", "mean", "median", "std", "mean_abs_pct")
 
 
 def approx_residual_quantiles(predictions: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.ranking import numbered
 from panelcast.functions.sizing import broadcast_checked
 
 PANEL_ORDER = ["ticker", "Date", "file_path", "line_no"]
@@ -28,8 +29,7 @@ def panel_profile(panel: DataFrame, accepted_files: int) -> DataFrame:
 def ticker_row_counts(panel: DataFrame) -> DataFrame:
     """Rows per ticker, ranked by rows descending then ticker."""
     counts = panel.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
-    rank = F.row_number().over(Window.orderBy(F.desc("rows"), "ticker"))
-    return counts.select(rank.cast("int").alias("rank"), "ticker", "rows")
+    return numbered(counts, [F.desc("rows"), "ticker"], "rank").select("rank", "ticker", "rows")
 
 
 def top_tickers_by_rows(panel: DataFrame, k: int = 10) -> DataFrame:
@@ -58,15 +58,13 @@ def ticker_price_stats(panel: DataFrame) -> DataFrame:
         F.max("Close").alias("max"),
         F.count(F.lit(1)).alias("count"),
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("mean"), "ticker"))
-    return stats.select(rank.cast("int").alias("rank"), "ticker", "mean", "min", "max", "count")
+    return numbered(stats, [F.desc("mean"), "ticker"], "rank").select("rank", "ticker", "mean", "min", "max", "count")
 
 
 def first_tickers(panel: DataFrame, head: int = 5) -> DataFrame:
     """Distinct tickers in code-point order, numbered, with the first ``head`` flagged."""
     distinct = panel.select("ticker").distinct()
-    pos = F.row_number().over(Window.orderBy(F.col("ticker").cast("binary")))
-    return distinct.select(pos.cast("int").alias("pos"), "ticker").withColumn("head", F.col("pos") <= head)
+    return numbered(distinct, ["ticker"], "pos").select("pos", "ticker").withColumn("head", F.col("pos") <= head)
 
 
 def panel_preview(panel: DataFrame, rows: int = 5) -> DataFrame:

@@ -4,6 +4,10 @@ The data folder holds the workload's tables as ``<name>.parquet``:
 ``quote_files`` and ``quote_lines`` (delivered price files), ``run_config``
 (configured runs), ``predictions`` (stored forecasts), ``fit_histories``
 (stored training histories) and ``watch_list`` (requested tickers).
+
+Jobs with an ``out_dir`` also leave their output there for later jobs and
+readers outside Spark. It has to be new to them; without it, the output goes
+to a work folder that ends with the session.
 """
 
 from __future__ import annotations
@@ -19,18 +23,19 @@ from panelcast.operators import scaling
 from panelcast.operators import forecasters as fc
 from panelcast.plans import stages
 from panelcast.session import fresh_dir
+from panelcast.sources import stored
 
 PANEL_KEY = ["ticker"]
 
 
 # ---- ingest ---------------------------------------------------------------
 
-def price_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, validated daily price panel built from the delivered files."""
-    t = stages.tables(spark, data_dir)
-    status = ingest.file_status(t.quote_files, t.quote_lines)
+def price_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed, validated daily price panel built from the delivered files; stored beside the files' status."""
+    t, out = stages.tables(spark, data_dir), out_dir or fresh_dir(spark, "ingest")
+    status = stored.write_table(ingest.file_status(t.quote_files, t.quote_lines), f"{out}/file_status")
     ingest.require_accepted(status)
-    return ingest.build_panel(t.quote_files, t.quote_lines)
+    return stored.write_table(ingest.build_panel(t.quote_files, t.quote_lines), f"{out}/panel")
 
 
 def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +44,10 @@ def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.file_status(t.quote_files, t.quote_lines)
 
 
-def rejected_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of accepted files that ingest does not load, with the first reason."""
-    t = stages.tables(spark, data_dir)
-    return ingest.rejected_lines(t.quote_files, t.quote_lines)
+def rejected_quote_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of accepted files that ingest does not load, with the first reason; stored as a quarantine table."""
+    t, out = stages.tables(spark, data_dir), out_dir or fresh_dir(spark, "rejected")
+    return stored.write_table(ingest.rejected_lines(t.quote_files, t.quote_lines), f"{out}/quarantine")
 
 
 # ---- panel profile ----------------------------------------------------------
@@ -130,8 +135,17 @@ def dilated_lag_filter(spark: SparkSession, data_dir: str, weights=(0.5, 0.3, 0.
 
 # ---- runs and splits --------------------------------------------------------
 
-def split_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.splits(spark, data_dir)
+def split_materialize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every run's rows tagged train, val or test, stored by run and split beside their counts.
+
+    A stored table is used again while neither the run settings nor the
+    delivered files have changed.
+    """
+    out, rc = out_dir or fresh_dir(spark, "splits"), stages.tables(spark, data_dir).run_config
+    version = stages.input_version(spark, data_dir)
+    rows = stored.write_once(stages.splits(spark, data_dir), f"{out}/splits-{version}", ["run_id", "split"])
+    stored.write_once(runs.split_row_counts(rows, rc), f"{out}/split-counts-{version}")
+    return rows
 
 
 def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +166,12 @@ def test_price_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- screening ---------------------------------------------------------------
 
-def ticker_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.ticker_screening(stages.panel(spark, data_dir), stages.tables(spark, data_dir).run_config)
+def ticker_screening(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tickers that pass each run's screening, ranked; their names are also written as text, by run."""
+    out, rc = out_dir or fresh_dir(spark, "screening"), stages.tables(spark, data_dir).run_config
+    found = stored.write_table(screening.ticker_screening(stages.panel(spark, data_dir), rc), f"{out}/screening")
+    stored.write_run_lists(found, "ticker", "rank", f"{out}/screened_tickers")
+    return found
 
 
 def screened_top50(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +183,12 @@ def price_bucket_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.price_bucket_listing(ticker_screening(spark, data_dir), rc)
 
 
-def ticker_availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.ticker_availability(stages.panel(spark, data_dir), stages.tables(spark, data_dir).run_config)
+def ticker_availability_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The status of each run's requested tickers; the available ones are also written as text, by run."""
+    out, rc = out_dir or fresh_dir(spark, "availability"), stages.tables(spark, data_dir).run_config
+    found = stored.write_table(screening.ticker_availability(stages.panel(spark, data_dir), rc), f"{out}/availability")
+    stored.write_run_lists(found.where("status = 'available'"), "ticker", "ticker", f"{out}/available_tickers")
+    return found
 
 
 def requested_not_in_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +228,9 @@ def window_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.window_mean_pool(stages.samples(spark, data_dir))
 
 
-def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.scalers(spark, data_dir)
+def scaler_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's scaling parameters, stored as a table."""
+    return stored.write_table(stages.scalers(spark, data_dir), f"{out_dir or fresh_dir(spark, 'scaling')}/scalers")
 
 
 def scaled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +242,10 @@ def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.inverse_scale(stages.scaled(spark, data_dir, f), stages.scalers(spark, data_dir, f))
 
 
-def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.run_metadata(stages.samples(spark, data_dir), stages.tables(spark, data_dir).run_config)
+def run_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's features, window shape and sample counts, stored as one JSON document a run."""
+    found = sequences.run_metadata(stages.samples(spark, data_dir), stages.tables(spark, data_dir).run_config)
+    return stored.write_json(found, f"{out_dir or fresh_dir(spark, 'metadata')}/run_metadata")
 
 
 # ---- baselines ------------------------------------------------------------------
@@ -247,8 +272,12 @@ def _predictions(spark, data_dir):
     return stages.tables(spark, data_dir).predictions
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.evaluation_report(_predictions(spark, data_dir))
+def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Error metrics per run, model and split, stored as a table and as CSV."""
+    out = out_dir or fresh_dir(spark, "evaluation")
+    report = stored.write_table(evaluation.evaluation_report(_predictions(spark, data_dir)), f"{out}/evaluation")
+    stored.write_csv(report, f"{out}/evaluation_csv")
+    return report
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +300,11 @@ def cross_run_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cross_run_model_comparison(model_leaderboard(spark, data_dir))
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's best model, test metrics and data facts, stored as one JSON document a run."""
     p = _predictions(spark, data_dir)
-    return evaluation.run_summary(p, evaluation.evaluation_report(p))
+    found = evaluation.run_summary(p, evaluation.evaluation_report(p))
+    return stored.write_json(found, f"{out_dir or fresh_dir(spark, 'summary')}/run_summary")
 
 
 def residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,14 +403,12 @@ def _learning_inputs(spark, data_dir):
     table (partitioned by run and split, so a run's fit reads only its own
     files) keeps each pass from recomputing the windowing plan.
     """
-    from panelcast.sources.stored import write_table
-
     rc = stages.tables(spark, data_dir).run_config
     base = fresh_dir(spark, "learning")
     f = stages.features(spark, data_dir)
-    scalers = write_table(stages.scalers(spark, data_dir, f), f"{base}/scalers")
+    scalers = stored.write_table(stages.scalers(spark, data_dir, f), f"{base}/scalers")
     scaled = scaling.scale_sequences(stages.samples(spark, data_dir, f), scalers, rc)
-    scaled = write_table(scaled, f"{base}/scaled", ["run_id", "split"])
+    scaled = stored.write_table(scaled, f"{base}/scaled", ["run_id", "split"])
     return rc, scalers, scaled
 
 

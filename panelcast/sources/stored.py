@@ -1,9 +1,16 @@
-"""Writers and readers of the tables a job stores between its stages."""
+"""Writers and readers of the tables a job stores between its stages.
+
+No writer replaces anything: a path that exists already is an error.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from panelcast.session import fresh_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet (optionally partitioned) and return the stored table read back.
@@ -11,27 +18,43 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     The read-back table has the written schema and column order; partition
     columns keep their types instead of being inferred from folder names.
     """
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
+    return _read_back(df, path)
+
+
+def _read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The table that an earlier call completed in ``folder``; without one, ``df`` is written there.
+
+    Every attempt has a folder of its own below ``folder``, so what a lost
+    job left behind is neither read nor in the way.
+    """
+    sc = df.sparkSession.sparkContext
+    done = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = done.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(done)
+    if found:
+        return _read_back(df, found[0].getPath().getParent().toString())
+    return write_table(df, f"{folder}/{uuid.uuid4().hex}", partition_by)
+
+
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per row and read it back with nested fields intact."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV table with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.csv(path, header=True)
 
 
-def write_text_list(df: DataFrame, column: str, path: str) -> None:
-    """Write one value per line, in the frame's order, as a single text file."""
-    df.select(column).coalesce(1).write.mode("overwrite").text(path)
+def write_run_lists(df: DataFrame, column: str, order: str, path: str) -> None:
+    """Write one value per line, sorted by ``order``, in a folder for each run; a long list goes on in the next file by name."""
+    rows = df.repartitionByRange("run_id", order).sortWithinPartitions("run_id", order)
+    rows.select("run_id", column).write.partitionBy("run_id").text(path)
 
 
 def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -41,6 +64,4 @@ def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     stored table is computed once, and its lineage ends at the write, so a
     lost executor recomputes from the table, not from the raw inputs.
     """
-    from panelcast.session import fresh_dir
-
-    return write_table(df, fresh_dir(df.sparkSession, name), partition_by)
+    return write_table(df, f"{fresh_dir(df.sparkSession, name)}/rows", partition_by)
