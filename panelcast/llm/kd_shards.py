@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.numbering import restored, set_aside
 from panelcast.llm.source_mix import text_bytes
 from panelcast.sources.stored import stage_table
 
@@ -80,8 +81,8 @@ def kd_shards(docs: DataFrame, target_bytes: int) -> DataFrame:
     """
     items = stage_table(_digits(docs).select("_dims", "_text", "_row", "_node", text_bytes().alias("_size")), "shard-items")
     total = items.agg(F.sum("_size")).first()[0] or 0
-    placed = _digits(docs)
+    placed = _digits(set_aside(docs, ["doc_id", "text", "lang", "source"]))
     for _ in range(math.ceil(math.log2(max(1.0, total / target_bytes)))):
         cuts = _cuts(items)
         items, placed = _descend(items, cuts), _descend(placed, cuts)
-    return placed.withColumn("shard", F.col("_node")).drop("_dims", "_text", "_row", "_node")
+    return placed.select(*restored([c for c in docs.columns if c != "shard"]), F.col("_node").alias("shard"))

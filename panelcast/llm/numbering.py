@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 100_000
 
 
+def set_aside(df: DataFrame, used: list[str]) -> DataFrame:
+    """The ``used`` columns, and all columns under names that can't clash with those an operator adds."""
+    return df.select(*used, *(F.col(c).alias(f"own_{c}") for c in df.columns))
+
+
+def restored(columns: list[str]) -> list[Column]:
+    """The columns that ``set_aside`` renamed, under their own names."""
+    return [F.col(f"own_{c}").alias(c) for c in columns]
+
+
 def running_start(df: DataFrame, groups: list[str], order: list[str], weight: Column | None = None, name: str = "start") -> DataFrame:
     """Add ``name``: the total weight of the rows before each row in its group (without a weight: its number from 0).
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.numbering import running_start
+from panelcast.llm.numbering import restored, running_start, set_aside
 
 PERIOD = 1000
 BLOCK_BYTES = 1 << 20
@@ -72,8 +72,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
     stay empty and the others go on at the same ratio to each other. A null
     source is a source of its own; sources without a positive weight come
     last, in blocks that share one slot after all others'. A document longer
-    than a block takes the time of the blocks it covers. ``docs`` must not
-    have these columns, or ``slots`` and ``turn``, itself.
+    than a block takes the time of the blocks it covers. Columns of these
+    names that ``docs`` has are replaced.
     """
     named = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
     weights = (tempered_weights(docs) if weights is None else weights).where("weight > 0").select(named.alias("source"), "weight")
@@ -81,15 +81,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
     schedule = period_schedule(slot_shares(weights, period), period).withColumnRenamed("source", "_source")
     slots = schedule.select("_source", "slots").distinct()
 
-    placed = running_start(docs.withColumn("_source", named), ["_source"], ["doc_id"], text_bytes(), "_start")
+    placed = running_start(set_aside(docs, ["doc_id", "source", "text"]).withColumn("_source", named), ["_source"], ["doc_id"], text_bytes(), "_start")
     placed = placed.withColumn("mix_block", F.floor(F.col("_start") / block_bytes))
     placed = placed.join(F.broadcast(slots), "_source", "left").withColumn("turn", F.col("mix_block") % F.col("slots"))
     placed = placed.join(F.broadcast(schedule.drop("slots")), ["_source", "turn"], "left")
     slot = F.floor(F.col("mix_block") / F.col("slots")) * period + F.col("slot")
-    return placed.withColumn("mix_slot", F.coalesce(slot, F.lit((1 << 63) - 1))).drop("_source", "_start", "slots", "turn", "slot")
+    kept = restored([c for c in docs.columns if c not in ("mix_block", "mix_slot")])
+    return placed.select(*kept, "mix_block", F.coalesce(slot, F.lit((1 << 63) - 1)).alias("mix_slot"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows and columns of ``docs``, sorted into the target mix across partitions."""
-    mixed = mix_sources(docs, weights, block_bytes)
-    return mixed.orderBy("mix_slot", F.xxhash64("doc_id")).select(*docs.columns)
+    mixed = mix_sources(set_aside(docs, ["doc_id", "source", "text"]), weights, block_bytes)
+    return mixed.orderBy("mix_slot", F.xxhash64("doc_id")).select(*restored(docs.columns))

@@ -109,13 +109,15 @@ def test_every_prefix_of_the_mix_keeps_to_the_weights(spark, docs, no_docs, rows
     for time, r in enumerate(sorted(plan, key=lambda r: r["slot"]), 1):
         total[r["source"]] += 1
         assert all(abs(total[s] - time * slots[s] / 200) < 1 for s in slots)
-    mixed = source_mix.mix_sources(docs.drop("slot"), block_bytes=500)
+    mixed = source_mix.mix_sources(docs.withColumn("turn", F.lit(1)), block_bytes=500)
     assert Counter(r["doc_id"] for r in mixed.collect()) == Counter(r[0] for r in rows)
-    assert source_mix.in_mixed_order(no_docs.drop("slot")).count() == 0
+    assert source_mix.in_mixed_order(no_docs).count() == 0
+    clashing = docs.withColumn("mix_slot", F.col("doc_id"))
+    assert Counter(source_mix.in_mixed_order(clashing).collect()) == Counter(clashing.collect())
 
 
 def test_shards_have_near_equal_bytes(docs, no_docs, rows):
-    usual = docs.where("doc_id <> 103")
+    usual = docs.where("doc_id <> 103").withColumn("dim", F.lit(1))
     placed = kd_shards.kd_shards(usual, -(-sum(len((r[1] or "").encode()) + 1 for r in rows if r[0] != 103) // 4)).collect()
     assert len(placed) == len(rows) - 1
     sizes = Counter()
