@@ -76,6 +76,32 @@ def _block_order_columns(names: Sequence[str], keys: Sequence[str]) -> dict:
     return cols
 
 
+WILDER = [("_U", "_up", 1.0 / 14.0, 1, 1), ("_D", "_down", 1.0 / 14.0, 1, 1)]
+
+
+def _moves() -> dict:
+    """Up and down moves of the close from ``_prev``; 0 in the first row of a series."""
+    move = F.when(F.col(S.RN) > 1, F.col("Close") - F.col("_prev")).otherwise(F.lit(0.0))
+    return {"_up": F.greatest(move, F.lit(0.0)), "_down": F.greatest(-move, F.lit(0.0))}
+
+
+def _rsi():
+    """The index from both averages, and the same only in a block's own rows that hold a move."""
+    rsi = F.when(F.col("_D") == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.col("_U") / F.col("_D")))
+    return rsi, F.when(~F.col(S.HALO) & ((F.col("_up") > 0) | (F.col("_down") > 0)), rsi)
+
+
+def _rsi_before_blocks(numbered: DataFrame, keys: Sequence[str], block_rows: int, halo: int) -> DataFrame:
+    """For each block of a series of several blocks, the index at the last move before it as ``_carried``."""
+    d = numbered.where(F.col(S.N) > block_rows).select(*keys, S.RN, S.N, "Close")
+    d = S.with_blocks(d, block_rows=block_rows, halo_rows=halo)
+    d = d.withColumn("_prev", S.lag_in_series("Close", keys, 1)).withColumns(_moves())
+    d = S.add_recurrences(d, keys, WILDER).withColumn("_moved", _rsi()[1])
+    ends = d.groupBy(*keys, S.BLOCK).agg(F.max_by("_moved", F.when(F.col("_moved").isNotNull(), F.col(S.RN))).alias("_end"))
+    earlier = Window.partitionBy(*keys).orderBy(S.BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select(*keys, S.BLOCK, F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+
+
 def _halo_for(names: Sequence[str], extra: Sequence[Callable] = ()) -> int:
     need = 50
     if any(n in names for n in ("EMA_12", "RSI_14", "MACD")):
@@ -114,8 +140,9 @@ def add_indicators(
     keys = list(keys)
     rn = F.col(S.RN)
     halo = _halo_for(names, extra)
-    d = S.number_rows(df, keys, order, time_col)
-    d = S.with_blocks(d, block_rows=max(block_rows, halo), halo_rows=halo)
+    block_rows = max(block_rows, halo)
+    numbered = S.number_rows(df, keys, order, time_col)
+    d = S.with_blocks(numbered, block_rows=block_rows, halo_rows=halo)
     first = _block_order_columns(names, keys)
     if first:
         d = d.select("*", *[c.alias(n) for n, c in first.items()])
@@ -127,25 +154,24 @@ def add_indicators(
     if "MACD" in names:
         specs.append(("_E26", "Close", 2.0 / 27.0, 1, 1))
     if "RSI_14" in names:
-        move = F.when(rn > 1, F.col("Close") - F.col("_prev")).otherwise(F.lit(0.0))
-        d = d.withColumn("_up", F.greatest(move, F.lit(0.0))).withColumn("_down", F.greatest(-move, F.lit(0.0)))
-        specs += [("_U", "_up", 1.0 / 14.0, 1, 1), ("_D", "_down", 1.0 / 14.0, 1, 1)]
+        d = d.withColumns(_moves())
+        specs += WILDER
     if specs:
         d = S.add_recurrences(d, keys, specs)
     if "EMA_12" in names:
         d = d.withColumn("EMA_12", F.when(rn >= 12, F.col("_E12")))
     if "RSI_14" in names:
-        rsi = F.when(F.col("_D") == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.col("_U") / F.col("_D")))
         # Rows without a move shrink both averages alike, which leaves the index where it was. Holding it there
-        # keeps it right when a long flat stretch has made both averages vanish.
-        moved = F.when((F.col("_up") > 0) | (F.col("_down") > 0), rsi)
+        # keeps it right when a long flat stretch has made both averages vanish, also from one block to the next.
+        rsi, moved = _rsi()
         held = F.last(moved, ignorenulls=True).over(S.block_window(keys).rowsBetween(Window.unboundedPreceding, 0))
-        d = d.withColumn("RSI_14", F.when(rn >= 14, F.coalesce(held, rsi)))
+        d = d.withColumn("_held", held).join(_rsi_before_blocks(numbered, keys, block_rows, halo), [*keys, S.BLOCK], "left")
+        d = d.withColumn("RSI_14", F.when(rn >= 14, F.coalesce("_held", "_carried", rsi)))
     if "MACD" in names:
         d = d.withColumn("MACD", F.when(rn >= 26, F.col("_E12") - F.col("_E26")))
         d = S.add_recurrences(d, keys, [("MACD_signal", "MACD", 0.2, 26, 9)])
     if "change" in names:
         d = d.withColumn("change", F.col("Close") - F.col("_prev"))
-    d = d.drop("_prev", "_up", "_down", "_U", "_D", "_E12", "_E26")
+    d = d.drop("_prev", "_up", "_down", "_held", "_carried", "_U", "_D", "_E12", "_E26")
     d = S.drop_halo(d)
     return d if keep_position else d.drop(S.RN, S.N)

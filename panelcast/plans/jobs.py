@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import bars as bar_ops
-from panelcast.operators import baselines, evaluation, history, ingest, profile, runs, screening, sequences
+from panelcast.operators import baselines, coverage, evaluation, history, ingest, profile, runs, screening, sequences
 from panelcast.operators import features as feat
 from panelcast.operators import indicators as ind
 from panelcast.operators import scaling
@@ -332,6 +332,18 @@ def scaled_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.scaled_error_metrics(_predictions(spark, data_dir), stages.scalers(spark, data_dir))
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing and surplus forecasts per run, model and split; both are also stored as tables."""
+    t, out = stages.tables(spark, data_dir), out_dir or fresh_dir(spark, "coverage")
+    samples = stages.samples(spark, data_dir).select("run_id", "split", "ticker", "Date", "file_path", "line_no")
+    samples = stored.stage_table(samples, "sample-keys")
+    keyed = coverage.keyed_forecasts(t.sample_forecasts)
+    groups = coverage.expected_groups(keyed, samples, t.run_config)
+    stored.write_table(coverage.uncovered_samples(keyed, samples, groups), f"{out}/samples_without_forecast")
+    stored.write_table(coverage.surplus_forecasts(keyed, samples), f"{out}/surplus_forecasts")
+    return coverage.forecast_coverage(keyed, samples, groups)
+
+
 # ---- training histories ------------------------------------------------------------
 
 def _histories(spark, data_dir):

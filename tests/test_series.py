@@ -86,7 +86,7 @@ def test_halo_rows_do_not_survive(prices):
     assert S.drop_halo(d).count() == df.count()
 
 
-@pytest.mark.parametrize("block_rows", [8192, S.DEFAULT_BLOCK_ROWS])
+@pytest.mark.parametrize("block_rows", [2048, 8192, S.DEFAULT_BLOCK_ROWS])
 def test_indicators_hold_through_a_long_flat_stretch(spark, block_rows):
     close = [*(100 + np.cumsum(np.random.default_rng(3).normal(0, 1, 100))), *[90.0] * 4000]
     day0 = dt.datetime(2000, 1, 1)
