@@ -18,8 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shortest piece; shorter ones would be found in ordinary prose.
-PIECE_WORDS = 5
+# Words of a piece that are looked up; the rest of a longer one is compared at the place found.
+HEAD_WORDS = 5
+# Scripts written without spaces between words: each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
 # Item text that one pass over the documents carries to every task.
 PASS_BYTES = 16 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -27,12 +30,12 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case words; punctuation and spacing don't count as differences."""
-    return re.findall(r"\w+", (text or "").lower())
+    return WORD.findall((text or "").lower())
 
 
 def error_budget(n_words: int, similarity: float) -> int:
-    """Word edits an item may have: the share that ``similarity`` leaves, and no piece below five words."""
-    return min(int((1 - similarity) * n_words + 1e-9), n_words // PIECE_WORDS - 1)
+    """Word edits an item may have: the share that ``similarity`` leaves, but one word has to stay."""
+    return min(int((1 - similarity) * n_words + 1e-9), n_words - 1)
 
 
 def pieces(n_words: int, budget: int) -> list[tuple[int, int]]:
@@ -65,53 +68,54 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[object, str]], similarity: float):
         self.word_ids: dict[str, int] = {}
-        self.items, heads = [], defaultdict(list)
+        self.items, heads = [], defaultdict(lambda: defaultdict(list))
         for key, text in items:
             ids = [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words_of(text)]
             budget = error_budget(len(ids), similarity)
             if budget < 0:
                 continue
             for start, end in pieces(len(ids), budget):
-                head = int(self._windows(np.array(ids[start : start + PIECE_WORDS], np.uint64))[0])
-                heads[head].append((len(self.items), start, ids[start:end]))
+                width = min(end - start, HEAD_WORDS)
+                head = int(self._windows(np.array(ids[start : start + width], np.uint64), width)[0])
+                heads[width][head].append((len(self.items), start, ids[start:end]))
             self.items.append((key, ids, budget))
-        self.heads = dict(heads)
-        self.sorted_heads = np.sort(np.fromiter(self.heads, np.uint64, len(self.heads)))
+        self.heads = {width: (np.sort(np.fromiter(found, np.uint64, len(found))), dict(found)) for width, found in heads.items()}
 
     @staticmethod
-    def _windows(ids: np.ndarray) -> np.ndarray:
-        """A hash of every run of five words."""
-        out = np.zeros(max(0, len(ids) - PIECE_WORDS + 1), np.uint64)
-        for i in range(PIECE_WORDS):
+    def _windows(ids: np.ndarray, width: int) -> np.ndarray:
+        """A hash of every run of ``width`` words."""
+        out = np.zeros(max(0, len(ids) - width + 1), np.uint64)
+        for i in range(width):
             out = (out ^ ids[i : i + len(out)]) * MIX
             out ^= out >> np.uint64(29)
         return out
 
     def search(self, text: str | None) -> Iterator[tuple[object, int, int, int]]:
         """(item, distance, words of the item, end word) of every item found in the text, at its best place."""
-        if not self.items:
-            return
         words = words_of(text)
         ids = np.fromiter((self.word_ids.get(w, 0) for w in words), np.uint64, len(words))
-        hashes = self._windows(ids)
-        at = np.minimum(np.searchsorted(self.sorted_heads, hashes), len(self.sorted_heads) - 1)
         around = defaultdict(list)
-        for place in np.flatnonzero(self.sorted_heads[at] == hashes).tolist():
-            for number, start, piece in self.heads[int(hashes[place])]:
-                if ids[place : place + len(piece)].tolist() == piece:
-                    around[number].append(place - start)
+        for width, (heads, by_head) in self.heads.items():
+            hashes = self._windows(ids, width)
+            at = np.minimum(np.searchsorted(heads, hashes), len(heads) - 1)
+            for place in np.flatnonzero(heads[at] == hashes).tolist():
+                for number, start, piece in by_head[int(hashes[place])]:
+                    if ids[place : place + len(piece)].tolist() == piece:
+                        around[number].append(place - start)
         for number, starts in around.items():
             key, item, budget = self.items[number]
-            found, low, high = [], None, None
+            found, low, high, own = [], None, None, set(item)
             for start in [*sorted(set(starts)), None]:  # hits whose passages overlap are verified together
                 if low is not None and (start is None or start - budget > high):
-                    distance, end = best_match(item, ids[low:high].tolist())
-                    found.append((distance, low + end))
+                    passage = ids[low:high].tolist()
+                    if sum(map(own.__contains__, passage)) >= len(item) - budget:  # else too few words of the item are there
+                        distance, end = best_match(item, passage)
+                        found.append((distance, low + end))
                     low = None
                 if start is not None:
                     low = max(0, start - budget) if low is None else low
                     high = start + len(item) + budget
-            distance, end = min(found)
+            distance, end = min(found, default=(budget + 1, 0))
             if distance <= budget:
                 yield key, distance, len(item), end
 
@@ -120,7 +124,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     """(doc_id, item_id, distance, item_words, end_word) for every document and item that it holds.
 
     ``distance`` counts word edits and ``end_word`` is the number of document
-    words up to the end of the passage. Items of fewer than five words and
+    words up to the end of the passage. An item may have edits in up to
+    ``1 - similarity`` of its words, rounded down. Items without words and
     null texts match nothing; an item that stands in a document several times
     gives one row. Repeated documents or items give repeated rows. Other
     columns are ignored. Items travel to the tasks in groups of at most

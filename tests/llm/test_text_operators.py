@@ -101,6 +101,16 @@ def test_leaks_are_found_with_edits_and_prose_is_not(spark, docs, no_docs):
     assert leaks.find_leaks(no_docs, texts.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_items_of_any_length_may_use_all_their_edits(spark):
+    items = [(1, "ash birch cedar elm fir hazel larch maple oak pine"), (2, "rowan willow yew"), (3, "山上有七棵红色的树"), (4, "one two three four five six")]
+    texts = [(1, "x ash birch other elm fir hazel other maple oak pine y"), (2, "a rowan, willow yew b"), (3, "他说山上有八棵红色的树吗"), (4, "one two three 3 five six"), (5, "one 2 three 4 five 6"), (6, "ash birch other elm other hazel other maple oak pine")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in leaks.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, 2), (2, 2, 0), (3, 3, 1), (4, 4, 1)}
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in leaks.find_leaks(docs, benchmark, similarity=0.5).collect()}
+    assert found == {(1, 1, 2), (2, 2, 0), (3, 3, 1), (4, 4, 1), (5, 4, 3), (6, 1, 3)}
+
+
 def test_every_prefix_of_the_mix_keeps_to_the_weights(spark, docs, no_docs, rows):
     shares = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}
     plan = source_mix.period_schedule(source_mix.slot_shares(spark.createDataFrame(list(shares.items()), "source string, weight double"), 200), 200).collect()
