@@ -6,20 +6,26 @@ at ``(j + 1) / w``, both in whole slots. In every slot the released block with
 the earliest deadline goes next. With weights that add up to one, no block is
 late, so at any time a source is less than one block away from its share.
 
-Weights are whole numbers of slots in a period. At the end of a period every
-source has exactly its share, and the schedule repeats. It is therefore worked
-out for one period only, and a block finds its slot by arithmetic.
+The schedule covers all blocks there are. It needs only the number of blocks
+of each source, and holds one number for each block, not for each document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import heapq
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.numbering import restored, running_start, set_aside
 
-PERIOD = 1000
 BLOCK_BYTES = 1 << 20
+# Weights become whole numbers that add up to about this, so that times are exact.
+WHOLE = 1 << 62
+# Schedules of up to so many blocks are sent to every task.
+SENT_BLOCKS = 1 << 20
 
 
 def text_bytes() -> Column:
@@ -32,35 +38,29 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.sum(text_bytes()), F.lit(power)).alias("weight"))
 
 
-def slot_shares(weights: DataFrame, period: int) -> DataFrame:
-    """(source, slots): whole slots in proportion to weight, at least one each, that add up to ``period``."""
-    every = Window.partitionBy(F.lit(0))
-    spare = F.lit(period) - F.count("*").over(every)
-    shares = weights.withColumn("exact", F.col("weight") / F.sum("weight").over(every) * spare)
-    shares = shares.withColumn("left", F.lit(period) - F.sum(F.floor("exact") + 1).over(every))
-    next_up = F.row_number().over(every.orderBy(F.desc(F.col("exact") - F.floor("exact")), "source"))
-    return shares.select("source", (F.floor("exact") + 1 + (next_up <= F.col("left")).cast("long")).alias("slots"))
-
-
-def period_schedule(shares: DataFrame, period: int) -> DataFrame:
-    """(source, slots, turn, slot): in which slot of a period a source has its ``turn``-th block."""
-    listed = shares.groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "slots"))).alias("sources"))
-
-    def next_slot(state: Column, slot: Column) -> Column:
-        def candidate(done: Column, i: Column) -> Column:
-            slots = F.col("sources")[i]["slots"]
-            due = F.ceil((done + 1) * period / slots)
-            return F.when(F.floor(done * period / slots) <= slot, F.struct(due.alias("due"), i.alias("i")))
-
-        chosen = F.array_min(F.transform(state["done"], candidate))["i"]
-        done = F.transform(state["done"], lambda n, i: n + (i == chosen).cast("int"))
-        return F.struct(done.alias("done"), F.concat(state["order"], F.array(chosen)).alias("order"))
-
-    start = F.struct(F.transform("sources", lambda s: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, next_slot, lambda state: state["order"])
-    slots = listed.where(F.size("sources") > 0).select("sources", F.posexplode(order).alias("slot", "i"))
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return slots.select(F.col("sources")[F.col("i")].alias("s"), turn.alias("turn"), "slot").select("s.source", "s.slots", "turn", "slot")
+def block_slots(weights: list[float], blocks: list[int]) -> list[np.ndarray]:
+    """For each source, the slot of each of its blocks."""
+    largest = max(weights, default=1.0)
+    scaled = [w / largest for w in weights]
+    share = WHOLE / sum(scaled) if scaled else 0
+    whole = [max(1, n, int(w * share)) for w, n in zip(scaled, blocks)]  # no slot exceeds 64 bits
+    total = sum(whole)
+    slots = [np.zeros(n, np.int64) for n in blocks]
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]  # (release, source, block)
+    released: list[tuple[int, int, int]] = []  # (deadline, source, block)
+    slot = 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * total // whole[i]), i, block))
+        _, i, block = heapq.heappop(released)
+        slots[i][block] = slot
+        slot += 1
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * total // whole[i], i, block + 1))
+    return slots
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -76,18 +76,24 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
     names that ``docs`` has are replaced.
     """
     named = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
-    weights = (tempered_weights(docs) if weights is None else weights).where("weight > 0").select(named.alias("source"), "weight")
-    period = max(PERIOD, 10 * weights.count())
-    schedule = period_schedule(slot_shares(weights, period), period).withColumnRenamed("source", "_source")
-    slots = schedule.select("_source", "slots").distinct()
+    weights = (tempered_weights(docs) if weights is None else weights).where("weight > 0").select(named.alias("_source"), "weight")
+    sizes = docs.groupBy(named.alias("_source")).agg(F.sum(text_bytes()).alias("bytes"))
+    sources = weights.join(sizes, "_source", "left").select("_source.*", "weight", F.coalesce("bytes", F.lit(0)).alias("bytes")).sort("none", "name").collect()
+    slots = block_slots([float(r["weight"]) for r in sources], [-(-r["bytes"] // block_bytes) for r in sources])
+    of_source = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
+    spark = docs.sparkSession
+    numbers = spark.createDataFrame(pa.table({
+        "none": pa.array([r["none"] for r in sources], pa.bool_()), "name": pa.array([r["name"] for r in sources], pa.string()), "_number": pa.array(range(len(sources)), pa.int64()),
+    })).select(F.struct("none", "name").alias("_source"), "_number")
+    schedule = spark.createDataFrame(pa.table({
+        "_number": pa.array(of_source, pa.int64()), "mix_block": pa.array(np.concatenate([np.arange(len(s)) for s in slots] or [[]]), pa.int64()), "_slot": pa.array(np.concatenate(slots or [[]]), pa.int64()),
+    }))
 
     placed = running_start(set_aside(docs, ["doc_id", "source", "text"]).withColumn("_source", named), ["_source"], ["doc_id"], text_bytes(), "_start")
-    placed = placed.withColumn("mix_block", F.floor(F.col("_start") / block_bytes))
-    placed = placed.join(F.broadcast(slots), "_source", "left").withColumn("turn", F.col("mix_block") % F.col("slots"))
-    placed = placed.join(F.broadcast(schedule.drop("slots")), ["_source", "turn"], "left")
-    slot = F.floor(F.col("mix_block") / F.col("slots")) * period + F.col("slot")
+    placed = placed.withColumn("mix_block", F.floor(F.col("_start") / block_bytes)).join(F.broadcast(numbers), "_source", "left")
+    placed = placed.join(F.broadcast(schedule) if len(of_source) <= SENT_BLOCKS else schedule, ["_number", "mix_block"], "left")
     kept = restored([c for c in docs.columns if c not in ("mix_block", "mix_slot")])
-    return placed.select(*kept, "mix_block", F.coalesce(slot, F.lit((1 << 63) - 1)).alias("mix_slot"))
+    return placed.select(*kept, "mix_block", F.coalesce("_slot", F.lit((1 << 63) - 1)).alias("mix_slot"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -112,13 +112,19 @@ def test_items_of_any_length_may_use_all_their_edits(spark):
 
 
 def test_every_prefix_of_the_mix_keeps_to_the_weights(spark, docs, no_docs, rows):
-    shares = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}
-    plan = source_mix.period_schedule(source_mix.slot_shares(spark.createDataFrame(list(shares.items()), "source string, weight double"), 200), 200).collect()
-    slots, total = {r["source"]: r["slots"] for r in plan}, Counter()
-    assert sum(slots.values()) == 200 and sorted(r["slot"] for r in plan) == list(range(200))
-    for time, r in enumerate(sorted(plan, key=lambda r: r["slot"]), 1):
-        total[r["source"]] += 1
-        assert all(abs(total[s] - time * slots[s] / 200) < 1 for s in slots)
+    for shares in ([0.5, 0.3, 0.15, 0.05], [0.5] + [0.5 / 499] * 499, [1 / 3] + [2 / 57] * 19, [0.9, 0.0999, 0.0001]):
+        slots = source_mix.block_slots(shares, [int(10_000 * w) + 2 for w in shares])
+        assert sorted(np.concatenate(slots))[:10_000] == list(range(10_000))
+        times = np.arange(1, 10_001)
+        assert all(np.abs(np.searchsorted(own, times) - times * w).max() < 1 + 1e-9 for own, w in zip(slots, shares))
+    few = source_mix.block_slots([1e-300, 1.0, 2.0], [3, 0, 4])
+    assert len(few[1]) == 0 and len({*few[0], *few[2]}) == 7
+    weights = spark.createDataFrame([("s0", 3.0), ("s1", 1.0), (None, 1.0), ("absent", 2.0)], "source string, weight double")
+    placed = source_mix.mix_sources(docs, weights, block_bytes=500).collect()
+    last = {r["source"] for r in placed if r["mix_slot"] == (1 << 63) - 1}
+    assert len(placed) == len(rows) and last == {"s2", "s3"}
+    blocks = {(r["source"], r["mix_block"]): r["mix_slot"] for r in placed if r["source"] not in last}
+    assert len(set(blocks.values())) == len(blocks) and all(abs(slot * w / 7 - block) <= 1 + w / 7 for (source, block), slot in blocks.items() for w in [3 if source == "s0" else 1])
     mixed = source_mix.mix_sources(docs.withColumn("turn", F.lit(1)), block_bytes=500)
     assert Counter(r["doc_id"] for r in mixed.collect()) == Counter(r[0] for r in rows)
     assert source_mix.in_mixed_order(no_docs).count() == 0
