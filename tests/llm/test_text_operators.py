@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcast.llm import attention_quality, kd_shards, language_id, leaks, perplexity, secret_scan, simhash, source_mix, text_scores, warc
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, place string, slot long, value int"
@@ -143,6 +144,13 @@ def test_shards_have_near_equal_bytes(docs, no_docs, rows):
     assert kd_shards.kd_shards(no_docs, 100).count() == 0
 
 
+def test_stored_corpus_keeps_the_mix_of_sources(spark, docs):
+    placed = corpus_pipeline.sharded(spark, docs, "")
+    columns = ["doc_id", "text", "mix_block", "mix_slot"]
+    assert set(placed.columns) == {*docs.columns, "shard", "mix_block", "mix_slot"}
+    assert Counter(placed.select(*columns).collect()) == Counter(source_mix.mix_sources(docs).select(*columns).collect())
+
+
 def test_archives_round_trip(spark, no_docs):
     pages = [(i, f"http://h/{i}", f"<p>{prose(i % 7, 40)}</p>") for i in range(40)] + [(50, None, None), (51, "http://h/a\r\nb", ""), (52, "x", "short"), (53, "x", "short"), (54, "x", "é" * 90_000)]
     back = warc.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
