@@ -229,3 +229,19 @@ def test_secrets_are_told_from_numbers(spark, no_docs):
     found = secret_scan.scan_secrets(table, labelled).collect()
     assert len(found) == 240 and all(r["is_secret"] == (len(r["candidate"]) == 40) for r in found)
     assert secret_scan.scan_secrets(no_docs, labelled.limit(0)).count() == 0
+
+
+def test_assigned_secrets_of_any_form_are_candidates(spark):
+    # Invented credentials.
+    texts = {
+        1: 'set password = "hu!2" now', 2: "DB_PASSWORD: onlyletters, then", 3: "{'api_key':'a@b#c$d%e^f!g', 'id': 'abcdef123456'}",
+        4: 'a passphrase="four  plain words here" b', 5: "secret => pässwörd", 6: '{"token":"x","other":"abcdef123456","pwd":"y z"} end',
+        7: "token = 0123456789abcdef0123", 8: "a keyboard and a token of thanks", 9: 'token = ""',
+    }
+    table = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], "doc_id long, text string, source string")
+    found = sorted((r["doc_id"], r["word_no"], r["candidate"], r["assigned"]) for r in secret_scan.find_candidates(table).collect())
+    assert found == [
+        (1, 4, "hu!2", True), (2, 2, "onlyletters", True), (3, 1, "a@b#c$d%e^f!g", True), (3, 3, "abcdef123456", False),
+        (4, 2, "four  plain words here", True), (5, 3, "pässwörd", True), (6, 1, "abcdef123456", False), (6, 1, "x", True), (6, 1, "y z", True),
+        (7, 3, "0123456789abcdef0123", True),
+    ]
