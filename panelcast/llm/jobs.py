@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import kd_shards as shards
-from panelcast.llm import attention_quality, language_id, leaks, perplexity, simhash, source_mix, text_scores as scoring, warc
+from panelcast.llm import attention_quality, filter_audit, hard_negatives, language_id, leaks, packing, perplexity, simhash, source_mix, warc
+from panelcast.llm import text_scores as scoring
 from panelcast.llm.numbering import running_start
 from panelcast.sources.tables import read_table
 
@@ -77,3 +80,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shards.kd_shards(docs, target).select("doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
     placed = running_start(placed, ["shard"], ["doc_id"], name="slot")
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with every seventh label moved on by one to stand for label errors."""
+    rows = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.select("vec_id", label.alias("label"), F.col("embedding").alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order they may run in."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(spark, f"{data_dir}/documents.parquet*", labels)  # a pattern also finds a table that is one file
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 1024 tokens."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    pieces = packing.pack_examples(packing.tokenize_examples(read_table(spark, data_dir, "documents"), "doc_id", spec), "doc_id")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
