@@ -13,7 +13,7 @@ sliced to each run's own L and H, so all runs share one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.sizing import broadcast_checked
@@ -67,6 +67,26 @@ def build_sequences(features: DataFrame, run_config: DataFrame) -> DataFrame:
     )
 
 
+def newest_windows(features: DataFrame, run_config: DataFrame) -> DataFrame:
+    """The last L test rows of every run and ticker as a window ``X``, keyed by the newest of them; ``y`` is its close.
+
+    The target lies in the future, so no row is set aside for it. Tickers with fewer rows have no window.
+    """
+    longest = run_config.agg(F.max("lookback")).first()[0] or 1
+    shapes = broadcast_checked(run_shapes(run_config))
+    newest = Window.partitionBy("run_id", "ticker").orderBy(*(F.desc(c) for c in ORDER))
+    rows = features.where("split = 'test'").withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= longest)
+    rows = rows.join(shapes, "run_id").where(F.col("_back") <= F.col("L"))
+    row = F.struct((-F.col("_back")).alias("place"), feature_vector(F.col("feature_cols")).alias("values"), "Date", "Close", "file_path", "line_no")
+    windows = rows.groupBy("run_id", "ticker", "L", "H").agg(F.sort_array(F.collect_list(row)).alias("_rows")).where(F.size("_rows") == F.col("L"))
+    last = F.element_at("_rows", -1)
+    return windows.select(
+        "run_id", F.lit("test").alias("split"), "ticker", last["Date"].alias("Date"), F.transform("_rows", lambda r: r["values"]).alias("X"),
+        last["Close"].cast("float").alias("y"), last["file_path"].alias("file_path"), last["line_no"].alias("line_no"),
+        last["Close"].alias("last_close"), F.col("H").alias("horizon"),
+    )
+
+
 def sequence_eligibility(features: DataFrame, run_config: DataFrame) -> DataFrame:
     """Per series: feature rows n, whether a window fits (n > L + H) and samples it gives."""
     shapes = broadcast_checked(run_config.select("run_id", F.col("lookback").alias("L"), F.col("horizon").alias("H")))

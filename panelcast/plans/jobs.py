@@ -24,6 +24,7 @@ from panelcast.operators import forecasters as fc
 from panelcast.plans import stages
 from panelcast.session import fresh_dir
 from panelcast.sources import stored
+from panelcast.sources.price_files import read_price_folder
 
 PANEL_KEY = ["ticker"]
 
@@ -38,6 +39,14 @@ def price_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.write_table(ingest.build_panel(t.quote_files, t.quote_lines), f"{out}/panel")
 
 
+def csv_folder_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The panel of a folder of CSV files, stored beside the files' status; skipped files are reported there with their reason."""
+    out, (files, lines) = out_dir or fresh_dir(spark, "folder-ingest"), read_price_folder(spark, folder)
+    panel = stored.write_table(ingest.build_panel(files, lines), f"{out}/panel")
+    ingest.require_accepted(stored.write_table(ingest.file_status(files, lines, panel), f"{out}/file_status"))
+    return panel
+
+
 def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: accepted or skipped, why, and lines loaded and dropped."""
     t = stages.tables(spark, data_dir)
@@ -442,20 +451,6 @@ def boosted_forecaster_with_validation(spark: SparkSession, data_dir: str) -> Da
     return fc.boosted_with_validation(scaled, scalers, rc)
 
 
-def forecaster_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train every run's listed models, save them, and return the per-model status."""
-    rc, _, scaled = _learning_inputs(spark, data_dir)
-    status, _ = fc.train_runs(scaled, rc, model_dir=fresh_dir(spark, "models"))
-    return status
-
-
-def forecaster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts in price units of every trained model on its run's test samples."""
-    rc, scalers, scaled = _learning_inputs(spark, data_dir)
-    _, models = fc.train_runs(scaled, rc, model_dir=fresh_dir(spark, "models"))
-    return fc.score_runs(scaled, scalers, models)
-
-
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured run from raw files to leaderboard, intermediates written as tables."""
     from panelcast.plans.pipeline import run_pipeline
