@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.sizing import broadcast_checked
 from panelcast.operators.indicators import ALL_INDICATOR_COLUMNS, INDICATOR_COLUMNS, PRICE_FEATURES, add_indicators
+from panelcast.operators.runs import all_ticker_runs, materialize_splits, run_tickers, split_of
 
 SERIES_KEYS = ["run_id", "split", "ticker"]
 FEATURE_COLUMNS = [
@@ -65,6 +66,7 @@ def build_features(
     panel: DataFrame,
     run_config: DataFrame,
     store: Callable[[DataFrame], DataFrame] | None = None,
+    split: Callable[[Column, Column, Column], Column] = split_of,
 ) -> DataFrame:
     """Indicator-extended, warm-up-trimmed rows of every run's split table.
 
@@ -76,13 +78,11 @@ def build_features(
     ``store``, when given, stores the schedule-tagged rows and returns them
     read back; numbering the rows of a series reads its input twice (chunk
     counts and positions), so storing keeps the parse of the raw lines to
-    one pass.
+    one pass. ``split`` cuts the series as in ``materialize_splits``.
     """
-    from panelcast.operators.runs import materialize_splits
-
     names = run_indicator_names(run_config)
     sched, members = _schedules(run_config)
-    series = materialize_splits(panel, sched)
+    series = materialize_splits(panel, sched, split)
     if store is not None:
         series = store(series)
     d = add_indicators(series, SERIES_KEYS, names=names).withColumnRenamed("run_id", "_sched")
@@ -105,8 +105,6 @@ def build_features(
 
 def keep_selected(rows: DataFrame, run_config: DataFrame) -> DataFrame:
     """Rows whose run takes all tickers or lists the row's ticker."""
-    from panelcast.operators.runs import all_ticker_runs, run_tickers
-
     every = all_ticker_runs(run_config)
     pairs = broadcast_checked(run_tickers(run_config).withColumn("_listed", F.lit(True)))
     d = rows.join(pairs, ["run_id", "ticker"], "left")

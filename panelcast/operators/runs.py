@@ -14,7 +14,9 @@ The comparison is on timestamps, so a time after midnight on train_end is val.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import normalize_ticker
@@ -45,9 +47,11 @@ def split_of(date, train_end, val_end):
     return F.when(date <= train_end, F.lit("train")).when(date <= val_end, F.lit("val")).otherwise(F.lit("test"))
 
 
-def materialize_splits(panel: DataFrame, run_config: DataFrame) -> DataFrame:
+def materialize_splits(panel: DataFrame, run_config: DataFrame, split: Callable[[Column, Column, Column], Column] = split_of) -> DataFrame:
     """Panel rows tagged with run and split, for every run selecting the row's ticker.
 
+    ``split`` names the split from a row's Date and the run's two bounds; it may also give several.
+
     One pass over the panel: each row meets, by a join on ticker with a
     settings-sized table shipped to every task, the ids of the runs listing
     its ticker; the ids of runs taking all tickers are added as a literal
@@ -65,11 +69,23 @@ def materialize_splits(panel: DataFrame, run_config: DataFrame) -> DataFrame:
     tagged = tagged.join(bounds, "run_id")
     return tagged.select(
         F.col("run_id").cast("bigint").alias("run_id"),
-        split_of(F.col("Date"), F.col("train_end"), F.col("val_end")).alias("split"),
+        split(F.col("Date"), F.col("train_end"), F.col("val_end")).alias("split"),
         "ticker", "Date", "Open", "High", "Low", "Close", "Volume", "file_path", "line_no",
     )
 
 
+def split_fingerprints(run_config: DataFrame) -> DataFrame:
+    """(run_id, fingerprint, first_run_id): runs whose tickers and bounds give the same splits share a fingerprint.
+
+    Case, white space around names, order and repeats make no difference. A list of
+    nothing but blank names selects no ticker, an empty one all.
+    """
+    names = F.array_sort(F.array_distinct(F.transform(F.coalesce("selected_tickers", F.array().cast("array<string>")), lambda t: F.coalesce(F.upper(F.trim(t)), F.lit("")))))
+    settings = F.to_json(F.struct(names.alias("tickers"), F.unix_micros("train_end").alias("train_end"), F.unix_micros("val_end").alias("val_end")))
+    runs = run_config.select("run_id", F.sha2(settings, 256).alias("fingerprint"))
+    return runs.withColumn("first_run_id", F.min("run_id").over(Window.partitionBy("fingerprint")))
+
+
 def split_row_counts(splits: DataFrame, run_config: DataFrame) -> DataFrame:
     """Rows and tickers per run and split (all three splits), with the run's total."""
     counts = splits.groupBy("run_id", "split").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import bars as bar_ops
-from panelcast.operators import baselines, coverage, evaluation, history, ingest, profile, runs, screening, sequences
+from panelcast.operators import baselines, coverage, drift, evaluation, history, ingest, price_quality, profile, runs, screening, sequences
 from panelcast.operators import features as feat
 from panelcast.operators import indicators as ind
 from panelcast.operators import scaling
@@ -100,6 +100,10 @@ def ticker_file_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.ticker_file_collisions(stages.panel(spark, data_dir))
 
 
+def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_quality.price_quality(stages.panel(spark, data_dir))
+
+
 def close_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.close_histogram(stages.panel(spark, data_dir))
 
@@ -157,6 +161,26 @@ def split_materialize(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rows
 
 
+def split_cache_by_settings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's stored split and its rows; runs with the same tickers and bounds share one table.
+
+    A table in ``out_dir`` is used again by any later run with these settings,
+    whatever else it sets, until a delivered file changes.
+    """
+    out, rc, version = out_dir or fresh_dir(spark, "split-cache"), stages.tables(spark, data_dir).run_config, stages.delivered_version(spark, data_dir)
+    found = runs.split_fingerprints(rc.withColumns({c: F.col(c).cast("timestamp") for c in ("train_end", "val_end")})).collect()  # settings: a row a run
+    panel, counts = None, {}
+    for fingerprint, first in sorted({(r.fingerprint, r.first_run_id) for r in found}):
+        folder = f"{out}/{version}/{fingerprint}"
+        if panel is None and not stored.path_exists(spark, folder):
+            panel = stored.stage_table(stages.panel(spark, data_dir), "panel")
+        rows = runs.materialize_splits(stages.panel(spark, data_dir) if panel is None else panel, rc.where(F.col("run_id") == first)).drop("run_id")
+        kept = stored.write_once(rows, folder, ["split"]).groupBy("split").count().collect()
+        counts[fingerprint] = {r["split"]: r["count"] for r in kept}
+    rows = [(r.run_id, r.fingerprint, r.first_run_id, *(counts[r.fingerprint].get(s, 0) for s in runs.SPLITS)) for r in found]
+    return spark.createDataFrame(rows, "run_id bigint, fingerprint string, first_run_id bigint, train_rows bigint, val_rows bigint, test_rows bigint")
+
+
 def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.split_row_counts(stages.splits(spark, data_dir), stages.tables(spark, data_dir).run_config)
 
@@ -251,6 +275,12 @@ def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.inverse_scale(stages.scaled(spark, data_dir, f), stages.scalers(spark, data_dir, f))
 
 
+def feature_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's val and test samples leave the ranges its scaler was fitted on."""
+    f = stages.features(spark, data_dir)
+    return drift.feature_range_drift(f, stored.stage_table(stages.scalers(spark, data_dir, f), "scalers"), stages.tables(spark, data_dir).run_config)
+
+
 def run_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each run's features, window shape and sample counts, stored as one JSON document a run."""
     found = sequences.run_metadata(stages.samples(spark, data_dir), stages.tables(spark, data_dir).run_config)

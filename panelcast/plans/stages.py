@@ -29,15 +29,21 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.build_panel(t.quote_files, t.quote_lines)
 
 
-def input_version(spark: SparkSession, data_dir: str) -> str:
-    """A short name for the state of the run settings and the delivered files, which changes when one of them does."""
+def _checksum(df: DataFrame) -> str:
+    row = F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*df.columns))), 16)
+    return f"{int(df.agg(F.sum(row.cast('decimal(38,0)'))).first()[0] or 0):x}"
+
+
+def delivered_version(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the state of the delivered files, which changes when one of them does."""
     delivered = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("quote_files", "quote_lines")]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(delivered)
-    parts = []
-    for df in (tables(spark, data_dir).run_config, files.select("path", "modificationTime", "length")):
-        row = F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*df.columns))), 16)
-        parts.append(df.agg(F.sum(row.cast("decimal(38,0)"))).first()[0] or 0)
-    return "-".join(f"{int(n):x}" for n in parts)
+    return _checksum(files.select("path", "modificationTime", "length"))
+
+
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the state of the run settings and the delivered files, which changes when one of them does."""
+    return f"{_checksum(tables(spark, data_dir).run_config)}-{delivered_version(spark, data_dir)}"
 
 
 def splits(spark: SparkSession, data_dir: str) -> DataFrame:
