@@ -75,17 +75,13 @@ def build_features(
     series are keyed by split schedule (the pair of bounds), and the rows are
     then handed to each run of the schedule that selects their ticker.
 
-    ``store``, when given, stores the schedule-tagged rows and returns them
-    read back; numbering the rows of a series reads its input twice (chunk
-    counts and positions), so storing keeps the parse of the raw lines to
-    one pass. ``split`` cuts the series as in ``materialize_splits``.
+    ``store``, when given, stores the numbered rows of all series and returns
+    them read back, so that the raw lines are parsed once. ``split`` cuts the series as in ``materialize_splits``.
     """
     names = run_indicator_names(run_config)
     sched, members = _schedules(run_config)
     series = materialize_splits(panel, sched, split)
-    if store is not None:
-        series = store(series)
-    d = add_indicators(series, SERIES_KEYS, names=names).withColumnRenamed("run_id", "_sched")
+    d = add_indicators(series, SERIES_KEYS, names=names, store=store).withColumnRenamed("run_id", "_sched")
     d = d.join(broadcast_checked(members), "_sched")
     d = keep_selected(d, run_config)
     lists = broadcast_checked(run_config.select("run_id", F.col("indicators").alias("_ind")))

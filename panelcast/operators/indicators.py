@@ -120,12 +120,14 @@ def add_indicators(
     time_col: str = "Date",
     block_rows: int = S.DEFAULT_BLOCK_ROWS,
     keep_position: bool = False,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add the named indicator columns per series of ``keys`` ordered by ``order``.
 
     ``extra`` holds further builders (such as ``dilated_lags()``) run in the
     same block layout. With ``keep_position`` the series position ``_rn`` and
-    length ``_n`` stay on the result.
+    length ``_n`` stay on the result. ``store`` stores the numbered rows and
+    reads them back, since RSI needs them twice.
 
     Window expressions are added level by level, each level in one
     projection, so that all windows of a level share one window operator:
@@ -142,6 +144,8 @@ def add_indicators(
     halo = _halo_for(names, extra)
     block_rows = max(block_rows, halo)
     numbered = S.number_rows(df, keys, order, time_col)
+    if store is not None:
+        numbered = store(numbered)
     d = S.with_blocks(numbered, block_rows=block_rows, halo_rows=halo)
     first = _block_order_columns(names, keys)
     if first:

@@ -6,9 +6,9 @@ sample; otherwise each row r >= L + H gives the sample
 X = feature vectors of rows r-L-H+1 .. r-H (oldest first, as float),
 y = Close of row r (as float), keyed by row r. A series gives n - L - H + 1.
 
-Windows are gathered with one ``collect_list`` frame per row inside the
-block layout of ``series`` (frame = the largest L + H - 1 of all runs), then
-sliced to each run's own L and H, so all runs share one plan.
+Each series is packed into short arrays of consecutive rows, each with the
+L + H - 1 rows before it, and the windows are slices of these arrays. So no row
+is gathered more than twice, and no run pays for another one's lookback.
 """
 
 from __future__ import annotations
@@ -22,22 +22,25 @@ from panelcast.operators.features import SERIES_KEYS, feature_columns_expr
 from panelcast.operators.indicators import ALL_INDICATOR_COLUMNS, ORDER, PRICE_FEATURES
 
 SAMPLE_COLUMNS = ["run_id", "split", "ticker", "Date", "X", "y", "file_path", "line_no"]
+PACK_ROWS = 256
 CLOSE_INDEX = 3  # 0-based position of Close in every feature vector
 
 
+VALUES = [*PRICE_FEATURES, *ALL_INDICATOR_COLUMNS]  # every feature there is, in the order of all feature vectors
+
+
 def run_shapes(run_config: DataFrame) -> DataFrame:
-    """Per run: lookback L, horizon H and the ordered feature names."""
-    return run_config.select(
+    """Per run: lookback L, horizon H, the ordered feature names, and which of all features these are."""
+    shapes = run_config.select(
         "run_id", F.col("lookback").alias("L"), F.col("horizon").alias("H"),
         feature_columns_expr(F.col("indicators")).alias("feature_cols"),
     )
+    return shapes.withColumn("used", F.array(*(F.array_contains("feature_cols", c) for c in VALUES)))
 
 
-def feature_vector(feature_cols: Column) -> Column:
-    """The row's values of the named features, in order, as floats."""
-    names = [*PRICE_FEATURES, *ALL_INDICATOR_COLUMNS]
-    by_name = F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))])
-    return F.transform(feature_cols, lambda c: F.element_at(by_name, c).cast("float"))
+def feature_vector(used: Column) -> Column:
+    """The row's values of the used features, in order, as floats."""
+    return F.filter(F.array(*(F.col(c).cast("float") for c in VALUES)), lambda _, i: F.get(used, i))
 
 
 def numbered_features(features: DataFrame, run_config: DataFrame) -> DataFrame:
@@ -46,24 +49,25 @@ def numbered_features(features: DataFrame, run_config: DataFrame) -> DataFrame:
     return S.number_rows(features.join(shapes, "run_id"), SERIES_KEYS, ORDER, "Date")
 
 
-def max_frame(run_config: DataFrame) -> int:
-    """The widest window any run needs (L + H - 1 rows back)."""
-    row = run_config.agg(F.max(F.col("lookback") + F.col("horizon"))).first()
-    return max(1, int(row[0] or 1) - 1)
-
-
-def build_sequences(features: DataFrame, run_config: DataFrame) -> DataFrame:
+def build_sequences(features: DataFrame, run_config: DataFrame, pack_rows: int = PACK_ROWS) -> DataFrame:
     """One sample per feature row r >= L + H of every series with n > L + H."""
-    frame = max_frame(run_config)
-    d = numbered_features(features, run_config)
-    d = S.with_blocks(d, block_rows=max(S.DEFAULT_BLOCK_ROWS, frame), halo_rows=frame)
-    d = d.withColumn("_fv", feature_vector(F.col("feature_cols")))
-    d = d.withColumn("_win", F.collect_list("_fv").over(S.block_window(SERIES_KEYS).rowsBetween(-frame, 0)))
-    d = S.drop_halo(d)
-    eligible = (F.col(S.N) > F.col("L") + F.col("H")) & (F.col(S.RN) >= F.col("L") + F.col("H"))
-    x = F.slice(F.col("_win"), F.size("_win") - F.col("L") - F.col("H") + 1, F.col("L"))
-    return d.filter(eligible).select(
-        "run_id", "split", "ticker", "Date", x.alias("X"), F.col("Close").cast("float").alias("y"), "file_path", "line_no",
+    frame, own = F.col("L") + F.col("H") - 1, F.greatest(F.lit(pack_rows), F.col("L") + F.col("H"))
+    d = numbered_features(features, run_config).where(F.col(S.N) > frame + 1)
+    place = F.col(S.RN) - 1
+    pack = F.floor(place / own)
+    # The last rows of a pack are also the first ones that the samples of the next pack need.
+    shared = (place % own >= own - frame) & (F.col(S.N) > (pack + 1) * own)
+    packs = F.explode(F.when(shared, F.array(pack, pack + 1)).otherwise(F.array(pack))).alias("_pack")
+    row = F.struct(S.RN, feature_vector(F.col("used")).alias("values"), "Date", "Close", "file_path", "line_no")
+    d = d.select(*SERIES_KEYS, "L", "H", packs, row.alias("_row")).groupBy(*SERIES_KEYS, "L", "H", "_pack").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+    d = d.where(F.size("_rows") > frame).withColumn("_values", F.transform("_rows", lambda r: r["values"]))
+    targets = F.slice("_rows", F.col("L") + F.col("H"), F.size("_rows"))
+    sample = F.transform(targets, lambda r, i: F.struct(r.alias("target"), F.slice("_values", i + 1, F.col("L")).alias("X")))
+    d = d.select("run_id", "split", "ticker", F.explode(sample).alias("s"))
+    target = F.col("s.target")
+    return d.select(
+        "run_id", "split", "ticker", target["Date"].alias("Date"), F.col("s.X").alias("X"), target["Close"].cast("float").alias("y"),
+        target["file_path"].alias("file_path"), target["line_no"].alias("line_no"),
     )
 
 
@@ -77,7 +81,7 @@ def newest_windows(features: DataFrame, run_config: DataFrame) -> DataFrame:
     newest = Window.partitionBy("run_id", "ticker").orderBy(*(F.desc(c) for c in ORDER))
     rows = features.where("split = 'test'").withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= longest)
     rows = rows.join(shapes, "run_id").where(F.col("_back") <= F.col("L"))
-    row = F.struct((-F.col("_back")).alias("place"), feature_vector(F.col("feature_cols")).alias("values"), "Date", "Close", "file_path", "line_no")
+    row = F.struct((-F.col("_back")).alias("place"), feature_vector(F.col("used")).alias("values"), "Date", "Close", "file_path", "line_no")
     windows = rows.groupBy("run_id", "ticker", "L", "H").agg(F.sort_array(F.collect_list(row)).alias("_rows")).where(F.size("_rows") == F.col("L"))
     last = F.element_at("_rows", -1)
     return windows.select(

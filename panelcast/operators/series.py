@@ -7,11 +7,12 @@ series in order, but a single hot key may hold a large share of all rows, so
 instead cut into blocks of ``block_rows`` consecutive rows:
 
 1. ``number_rows`` gives every row its 1-based position ``_rn`` in its series
-   and the series length ``_n``. Rows are ranked and counted within (key, hour
+   and the series length ``_n``. Rows are ranked and counted within (key, month
    of the time column) chunks in one window pass, chunk sizes are prefix-summed
    over a table of one row per chunk (bounded by the calendar per key, not by
    the data), and the chunk offsets are joined back. Both branches read the
-   same shuffle, so the input is computed once.
+   same shuffle, so the input is computed once. Series with more rows a month
+   than a task should sort take a shorter ``chunk_unit``.
 2. ``with_blocks`` sends each row to block ``(_rn - 1) div block_rows`` and
    also copies the last ``halo_rows`` rows of every block into the next one,
    so a window frame reaching back up to ``halo_rows`` rows finds its rows in
@@ -56,7 +57,7 @@ def number_rows(
     keys: Sequence[str],
     order: Sequence[str],
     time_col: str,
-    chunk_unit: str = "hour",
+    chunk_unit: str = "month",
 ) -> DataFrame:
     """Add ``_rn`` (1-based position by ``order`` within ``keys``) and ``_n`` (series length).
 

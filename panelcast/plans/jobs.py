@@ -111,7 +111,8 @@ def close_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- indicators over the whole panel, per ticker ----------------------------
 
 def _panel_indicators(spark, data_dir, names, extra=()):
-    return ind.add_indicators(stages.panel(spark, data_dir), PANEL_KEY, names=names, extra=extra)
+    store = (lambda rows: stored.stage_table(rows, "numbered")) if "RSI_14" in names else None
+    return ind.add_indicators(stages.panel(spark, data_dir), PANEL_KEY, names=names, extra=extra, store=store)
 
 
 def sma_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
