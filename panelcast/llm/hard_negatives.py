@@ -20,6 +20,7 @@ from panelcast.sources.stored import stage_table
 
 SEGMENTS = (4, 16)
 BLOCK_VALUES = 1 << 19  # numbers of a block's vectors
+TILE = 64  # anchors compared at once
 MATCH = "anchor_id bigint, place int, vec_id bigint, score bigint"
 
 
@@ -57,34 +58,44 @@ class Block:
             self.levels.append((cut.mean(2) * root, cut.std(2) * root))
 
 
-def _bounds(block: Block, rows: np.ndarray, anchor: Block, i: int, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the largest score that the summaries allow between an anchor and ``rows``."""
-    (means, spread), (own_means, own_spread) = block.levels[level], anchor.levels[level]
-    middle, reach = means[rows] @ own_means[i], spread[rows] @ own_spread[i]
-    slack = 0.5 + 1e-9 * np.abs(middle)  # of rounding; scores are whole numbers
-    return middle - reach - slack, middle + reach + slack
+def _promising(score_guess: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
+    """Per anchor the ``count`` allowed columns with the highest guess."""
+    return np.argpartition(-np.where(allowed, score_guess, -np.inf), count - 1, axis=1)[:, :count]
 
 
-def best_rows(block: Block, rows: np.ndarray, anchor: Block, i: int, count: int, floor: float, ceiling: float) -> list[tuple[int, int]]:
-    """(vec_id, score) of the ``count`` highest scores from ``floor`` to ``ceiling`` among ``rows``, ties by smaller id."""
-    score = lambda some: block.vectors[some] @ anchor.vectors[i]
-    for level in range(len(SEGMENTS)):
-        least, most = _bounds(block, rows, anchor, i, level)
-        reached = (most >= floor) & (least <= ceiling)
-        rows, least, most = rows[reached], least[reached], most[reached]
+def best_rows(anchor: Block, own: np.ndarray, block: Block, same_label: bool, bands: np.ndarray, count: int) -> list[tuple]:
+    """(anchor_id, band, vec_id, score): the ``count`` highest scores in each band of the anchors ``own``, ties by smaller id.
+
+    ``bands`` holds the least and the largest score of each band, per anchor,
+    high bands first. Rows count if they have the anchor's label, or if they have another one.
+    """
+    rows = np.arange(len(block.ids))
+    floor, top, last = bands[:, :, 0].min(1), bands[:, :, 1].max(1), bands[:, -1]
+    for level, (means, spread) in enumerate(block.levels):
+        own_means, own_spread = (x[own] for x in anchor.levels[level])
+        middle, reach = own_means @ means[rows].T, own_spread @ spread[rows].T
+        reach += 0.5 + 1e-9 * np.abs(middle)  # for rounding; scores are whole numbers
+        counts = (anchor.labels[own][:, None] == block.labels[rows]) == same_label
+        counts &= anchor.ids[own][:, None] != block.ids[rows]
         if len(rows) > 4 * count:
-            # The best of a few promising rows raise the floor for all others.
-            likely = rows[np.argpartition(-np.where(most + least <= 2 * ceiling, most + least, -np.inf), 2 * count)[: 2 * count]]
-            known = score(likely)
-            known = np.sort(known[(known >= floor) & (known <= ceiling)])
-            if len(known) >= count:
-                floor = known[-count]
-                rows = rows[most >= floor]
-    exact = score(rows)
-    inside = (exact >= floor) & (exact <= ceiling)
-    rows, exact = rows[inside], exact[inside]
-    first = np.lexsort((block.ids[rows], -exact))[:count]
-    return [(int(block.ids[r]), int(s)) for r, s in zip(rows[first], exact[first])]
+            # Scores of a few promising rows raise the floor for all others.
+            likely = _promising(middle, counts & (middle <= last[:, 1:]), 2 * count)
+            known = np.einsum("ad,akd->ak", anchor.vectors[own], block.vectors[rows[likely]])
+            valid = np.take_along_axis(counts, likely, 1) & (known >= last[:, :1]) & (known <= last[:, 1:])
+            floor = np.maximum(floor, np.sort(np.where(valid, known, -np.inf), 1)[:, -count])
+        rows = rows[(counts & (middle + reach >= floor[:, None]) & (middle - reach <= top[:, None])).any(0)]
+    scores = anchor.vectors[own] @ block.vectors[rows].T
+    counts = (anchor.labels[own][:, None] == block.labels[rows]) == same_label
+    counts &= (anchor.ids[own][:, None] != block.ids[rows]) & (scores >= floor[:, None]) & (scores <= top[:, None])
+    found = []
+    for i, a in enumerate(own):
+        some = np.flatnonzero(counts[i])
+        some = some[np.lexsort((block.ids[rows[some]], -scores[i, some]))]
+        ranked = scores[i, some]
+        for band, (least, most) in enumerate(bands[i]):
+            first = np.searchsorted(-ranked, -most)
+            found += [(int(anchor.ids[a]), band, int(block.ids[rows[r]]), int(scores[i, r])) for r in some[first : first + count] if scores[i, r] >= least]
+    return found
 
 
 def _in_blocks(anchors: DataFrame, rows: DataFrame, blocks: int, groups: int, search, width: int) -> DataFrame:
@@ -126,21 +137,21 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, mining: Mining = Min
     blocks, groups = -(-max(1, size["n"]) // share), -(-max(1, size["anchors"]) // share)
     anchors = rows.where(is_anchor)
 
+    def in_tiles(anchor: Block, block: Block, same_label: bool, bands: np.ndarray, count: int) -> list[tuple]:
+        order = np.argsort(anchor.labels, kind="stable")
+        tiles = np.split(order, range(TILE, len(order), TILE))
+        return [match for own in tiles for match in best_rows(anchor, own, block, same_label, bands[own], count)]
+
     def positives(_, anchor: Block, block: Block) -> list[tuple]:
-        return [
-            (int(own), 0, *match) for i, own in enumerate(anchor.ids)
-            for match in best_rows(block, np.flatnonzero((block.labels == anchor.labels[i]) & (block.ids != own)), anchor, i, mining.positives, -np.inf, np.inf)
-        ]
+        return in_tiles(anchor, block, True, np.tile([-np.inf, np.inf], (len(anchor.ids), 1, 1)), mining.positives)
 
     def negatives(some: pa.Table, anchor: Block, block: Block) -> list[tuple]:
-        found = []
-        for i, scores in enumerate(some["positives"].to_pylist()):
-            others = np.flatnonzero(block.labels != anchor.labels[i])
-            for place, score in enumerate(scores):
-                band = -(-mining.low * score // 100), mining.high * score // 100
-                if band[0] <= band[1]:
-                    found += [(int(anchor.ids[i]), place, *match) for match in best_rows(block, others, anchor, i, mining.negatives, *band)]
-        return found
+        scores = np.full((len(some), mining.positives), -1)  # the band of a negative score is empty
+        for i, known in enumerate(some["positives"].to_pylist()):
+            scores[i, : len(known)] = known
+            scores[i, len(known) :] = known[-1]
+        bands = np.stack([-(-mining.low * scores // 100), mining.high * scores // 100], 2)
+        return in_tiles(anchor, block, False, bands.astype(float), mining.negatives)
 
     near = _ranked(_in_blocks(anchors, rows, blocks, groups, positives, width), ["anchor_id"], mining.positives)
     near = stage_table(near.select("anchor_id", (F.col("rank") - 1).alias("place"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
