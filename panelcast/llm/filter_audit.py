@@ -2,9 +2,9 @@
 
 Documents arrive as files of a stream. Whether a text repeats an earlier
 document is not known when it arrives, since a copy with a smaller id may still
-come. So a keyed state holds the smallest id seen of every text. When a smaller
-one arrives, the counters take back what they had for the former holder and
-count it as a copy. The counters say how many documents of a part fail which
+come. So a keyed state holds the smallest id seen of every text, some dozens of
+texts a key. When a smaller one arrives, the counters take back what they had
+for the former holder and count it as a copy. The counters say how many documents of a part fail which
 set of filters; the audit of all orders follows from them alone.
 """
 
@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import fresh_dir
+from panelcast.sources.stored import write_once
 
 SPACES = r"[\x20\x09-\x0D]+"
 COPY = "E"
 LAST_ID = (1 << 63) - 1
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ARRIVALS = "settled boolean, text string, id bigint, cell string, n bigint"
+TEXTS_PER_KEY = 32
+ARRIVALS = "key bigint, text string, id bigint, cell string, n bigint"
 
 
 def text_failures(text: Column) -> dict[str, Column]:
@@ -41,24 +41,23 @@ def text_failures(text: Column) -> dict[str, Column]:
 
 
 def _holders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts before the shuffle: one row for the smallest id of each text, the others by cell as settled copies."""
+    """Counts before the shuffle: a row for the smallest id of each text; others are copies for sure and keep no text."""
     for rows in frames:
         copy = rows["id"] > rows.groupby("text")["id"].transform("min")
-        rows = rows.assign(settled=copy, text=rows["text"].mask(copy, ""), id=rows["id"].mask(copy, 0), n=1)
-        yield rows.groupby(["settled", "text", "id", "cell"], as_index=False, sort=False)["n"].sum()
+        rows = rows.assign(key=rows["key"].mask(copy, -1 - rows["key"]), text=rows["text"].mask(copy, ""), id=rows["id"].mask(copy, 0), n=1)
+        yield rows.groupby(["key", "text", "id", "cell"], as_index=False, sort=False)["n"].sum()
 
 
 def _moves(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters by the arrivals of one text (or of one cell of settled copies)."""
+    """Changes of the counters by the arrivals of one key; a key below 0 has settled copies only."""
     moves: Counter = Counter()
-    smallest, held = (None, {})
-    if state.exists:
-        smallest, held = state.get[0], json.loads(state.get[1])
+    holders = json.loads(state.get[0]) if state.exists else {}
     for rows in frames:
-        for doc_id, cell, n in zip(rows["id"].tolist(), rows["cell"].tolist(), rows["n"].tolist()):
-            if key[0]:
+        for text, doc_id, cell, n in zip(*(rows[c].tolist() for c in ("text", "id", "cell", "n"))):
+            if key[0] < 0:
                 moves[cell, True] += n
                 continue
+            smallest, held = holders.get(text, (None, {}))
             if smallest is None or doc_id < smallest:
                 for former, m in held.items():
                     moves[former, False] -= m
@@ -66,20 +65,22 @@ def _moves(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
                 smallest, held = doc_id, {}
             if doc_id == smallest:
                 held[cell] = held.get(cell, 0) + n
+                holders[text] = smallest, held
             moves[cell, doc_id > smallest] += n
-    if not key[0]:
-        state.update((smallest, json.dumps(held)))
+    if holders:
+        state.update((json.dumps(holders),))
     changed = [(cell, copy, n) for (cell, copy), n in moves.items() if n]
     yield pd.DataFrame(changed, columns=["cell", "copy", "n"])
 
 
-def count_failures(docs: DataFrame, failures: dict[str, Column], part: Column, labels: DataFrame, out_dir: str) -> DataFrame:
+def count_failures(docs: DataFrame, failures: dict[str, Column], part: Column, labels: DataFrame, keys: int, out_dir: str) -> DataFrame:
     """Run the stream ``docs`` (doc_id, text) to its end: documents per part, failed filters and labels.
 
     ``labels`` has a row per ``doc_id`` with ``good`` and ``toxic``. A null text
     equals an empty one, a null part the empty name. A null id comes after all
     others. Rows that share their id and text are no copies of each other.
-    Progress is kept in ``out_dir``: a later call with the same folder goes on with the files that have arrived since.
+    Progress is kept in ``out_dir``: a later call with the same folder and number
+    of ``keys`` goes on with the files that have arrived since.
     """
     text = F.coalesce("text", F.lit(""))
     bits = sum((F.when(fails, F.lit(1 << i)).otherwise(0) for i, fails in enumerate(failures.values())), F.lit(0))
@@ -87,9 +88,10 @@ def count_failures(docs: DataFrame, failures: dict[str, Column], part: Column, l
     marks = labels.groupBy("doc_id").agg(F.max("good").alias("good"), F.max("toxic").alias("toxic"))
     flag = lambda name: F.coalesce(F.col(name), F.lit(False)).alias(name)
     cell = F.to_json(F.struct("part", "bits", flag("good"), flag("toxic")))
-    rows = rows.join(marks, "doc_id", "left").select(F.lit(False).alias("settled"), "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), cell.alias("cell"), F.lit(1).cast("long").alias("n"))
-    moves = rows.mapInPandas(_holders, ARRIVALS).groupBy("settled", F.when(F.col("settled"), F.col("cell")).otherwise(F.col("text")).alias("text"))
-    moves = moves.applyInPandasWithState(_moves, "cell string, copy boolean, n bigint", "smallest bigint, held string", "update", "NoTimeout")
+    key = F.pmod(F.xxhash64("text"), F.lit(keys)).alias("key")
+    rows = rows.join(marks, "doc_id", "left").select(key, "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), cell.alias("cell"), F.lit(1).cast("long").alias("n"))
+    moves = rows.mapInPandas(_holders, ARRIVALS).groupBy("key")
+    moves = moves.applyInPandasWithState(_moves, "cell string, copy boolean, n bigint", "holders string", "update", "NoTimeout")
 
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy("cell", "copy").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{out_dir}/moves/batch={number}")
@@ -129,14 +131,15 @@ def audit_orders(counted: DataFrame, letters: str) -> DataFrame:
 
 
 def audit_filters(spark: SparkSession, path: str, labels: DataFrame, files_per_batch: int = 1000, out_dir: str | None = None) -> DataFrame:
-    """Audit the text filters and exact copies over the Parquet files of documents in ``path``, by source."""
+    """Audit the text filters and exact copies over the Parquet files of documents in ``path``, by source.
+
+    The state lives in the session's state store; for a corpus with more texts
+    than executors hold in memory, choose the one on disk (RocksDB).
+    """
     out_dir = out_dir or fresh_dir(spark, "filter-audit")
-    docs = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    known = spark.read.parquet(path)
+    keys = write_once(known.agg((F.count("*") / TEXTS_PER_KEY + 1).cast("long").alias("keys")), f"{out_dir}/keys").first()["keys"]
+    docs = spark.readStream.schema(known.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     failures = text_failures(F.coalesce("text", F.lit("")))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)  # texts may be more than executors hold in memory
-    try:
-        counted = count_failures(docs, failures, F.col("source"), labels, out_dir)
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    counted = count_failures(docs, failures, F.col("source"), labels, keys, out_dir)
     return audit_orders(counted, "".join(failures) + COPY)
