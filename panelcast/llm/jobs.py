@@ -46,7 +46,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its record in a web archive, written and read back."""
     pages = read_table(spark, data_dir, "pages")
-    number = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).try_cast(pages.schema["page_id"].dataType)
     records = warc.archived_pages(pages)
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "error")
 
@@ -69,7 +69,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and perplexity, and whether the rules keep it."""
-    return perplexity.judge_quality(read_table(spark, data_dir, "documents"))
+    judged = perplexity.judge_quality(read_table(spark, data_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
