@@ -11,6 +11,7 @@ from panelcast.llm import kd_shards as shards
 from panelcast.llm import attention_quality, filter_audit, hard_negatives, language_id, leaks, packing, perplexity, simhash, source_mix, warc
 from panelcast.llm import text_scores as scoring
 from panelcast.llm.numbering import running_start
+from panelcast.sources.stored import stage_table
 from panelcast.sources.tables import read_table
 
 SHARDS = 8
@@ -76,11 +77,11 @@ def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard out of eight of near-equal bytes, and its place in it."""
-    docs = read_table(spark, data_dir, "documents").withColumn("size", source_mix.text_bytes())
-    target = max(1, -(-(docs.agg(F.sum("size")).first()[0] or 0) // SHARDS))
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    placed = shards.kd_shards(docs, target).select("doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
-    placed = running_start(placed, ["shard"], ["doc_id"], name="slot")
+    docs = read_table(spark, data_dir, "documents").withColumns({"size": source_mix.text_bytes(), "text_crc32": crc})
+    target = max(1, -(-(docs.agg(F.sum("size")).first()[0] or 0) // SHARDS))
+    placed = shards.kd_shards(docs, target).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard")
+    placed = running_start(stage_table(placed, "placed"), ["shard"], ["doc_id"], name="slot")
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -134,16 +134,43 @@ def test_every_prefix_of_the_mix_keeps_to_the_weights(spark, docs, no_docs, rows
 
 
 def test_shards_have_near_equal_bytes(docs, no_docs, rows):
-    usual = docs.where("doc_id <> 103").withColumn("dim", F.lit(1))
+    usual = docs.where("doc_id <> 103").withColumns({"dim": F.lit(1), "shard": F.lit("mine")})
     placed = kd_shards.kd_shards(usual, -(-sum(len((r[1] or "").encode()) + 1 for r in rows if r[0] != 103) // 4)).collect()
     assert len(placed) == len(rows) - 1
     sizes = Counter()
     for r in placed:
         sizes[r["shard"]] += len((r["text"] or "").encode()) + 1
     assert set(sizes) == {0, 1, 2, 3} and max(sizes.values()) - min(sizes.values()) < 5000
+    assert len({(r["text"] or "", r["shard"]) for r in placed}) == len({r["text"] or "" for r in placed})
     assert kd_shards.kd_shards(no_docs, 100).count() == 0
 
 
+def test_shards_are_cut_at_weighted_medians(spark, monkeypatch):
+    monkeypatch.setattr(kd_shards, "CELLS_PER_SHARD", 2**32)  # a cell for every text
+    docs = spark.createDataFrame([(i, prose(i % 90, 20 + i % 90), f"l{i % 2}", f"s{i % 5}") for i in range(120)], "doc_id long, text string, lang string, source string")
+    target = docs.agg(F.sum(source_mix.text_bytes())).first()[0] // 8 + 1
+    points = {}  # text: (language, source, length), hash, bytes of all copies
+    for text, place, digest, size in docs.select("text", kd_shards.document_place(), F.xxhash64("text"), source_mix.text_bytes()).collect():
+        known = points.get(text, (place, digest, 0))
+        points[text] = min(place, known[0]), digest, size + known[2]
+    points = {text: ([place >> shift & 65535 for shift in (32, 16, 0)], digest % 2**64 >> 32, size) for text, (place, digest, size) in points.items()}
+
+    def split(texts, levels):
+        if not levels or not texts:
+            return [texts]
+        spreads = [max(v) - min(v) for v in zip(*(points[t][0] for t in texts))]
+        dim = spreads.index(max(spreads))
+        texts = sorted(texts, key=lambda t: (points[t][0][dim], points[t][1]))
+        half, before, at = sum(points[t][2] for t in texts) / 2, 0, 0
+        while before + points[texts[at]][2] < half:
+            before, at = before + points[texts[at]][2], at + 1
+        at += 2 * (half - before) >= points[texts[at]][2]
+        return split(texts[:at], levels - 1) + split(texts[at:], levels - 1)
+
+    expected = {text: shard for shard, texts in enumerate(split(list(points), 3)) for text in texts}
+    assert {r["text"]: r["shard"] for r in kd_shards.kd_shards(docs, target).collect()} == expected
+
+
 def test_stored_corpus_keeps_the_mix_of_sources(spark, docs):
     placed = corpus_pipeline.sharded(spark, docs, "")
     columns = ["doc_id", "text", "mix_block", "mix_slot"]
