@@ -421,3 +421,27 @@ ORACLE_SQL["sequence_eligibility"] = f"""WITH {FEATURE_ROWS_CTE}
 SELECT run_id, split, ticker, CAST(count(*) AS BIGINT) AS n, count(*) > any_value(lookback + horizon) AS eligible,
   CAST(CASE WHEN count(*) > any_value(lookback + horizon) THEN count(*) - any_value(lookback + horizon) + 1 ELSE 0 END AS BIGINT) AS samples
 FROM frows GROUP BY run_id, split, ticker"""
+
+ORACLE_SQL["daily_bar_panel"] = f"""WITH {PANEL_CTE},
+counted AS (
+  SELECT p.*, row_number() OVER (PARTITION BY p.ticker, p."Date" ORDER BY f.delivered_at DESC, p.file_path DESC, p.line_no DESC) AS place
+  FROM panel p JOIN quote_files f USING (file_path)
+)
+SELECT ticker, CAST("Date" AS DATE) AS "Date",
+  (array_agg("Open" ORDER BY "Date") FILTER (place = 1))[1] AS "Open", max("High") FILTER (place = 1) AS "High", min("Low") FILTER (place = 1) AS "Low",
+  (array_agg("Close" ORDER BY "Date" DESC) FILTER (place = 1))[1] AS "Close", CAST(0 AS BIGINT) AS "Volume",
+  count(*) FILTER (place = 1) AS bars, count(*) FILTER (place > 1) AS replaced
+FROM counted GROUP BY ticker, CAST("Date" AS DATE)"""
+
+ORACLE_SQL["next_run_settings"] = f"""WITH {SCREEN_CTE},
+chosen AS (SELECT run_id, list(ticker ORDER BY rank) AS names FROM screened GROUP BY run_id),
+present AS (
+  SELECT run_id, CASE WHEN coalesce(len(selected_tickers), 0) = 0 THEN (SELECT list(DISTINCT ticker) FROM panel)
+    ELSE list_distinct(list_transform(selected_tickers, lambda t: upper(trim(t)))) END AS names
+  FROM run_config
+),
+pairs AS (SELECT p.run_id, coalesce(c.names, []) AS recommended, coalesce(p.names, []) AS present FROM present p LEFT JOIN chosen c USING (run_id))
+SELECT run_id, recommended, CAST(len(list_filter(recommended, lambda t: list_contains(present, t))) AS BIGINT) AS kept,
+  list_sort(list_filter(recommended, lambda t: NOT list_contains(present, t))) AS added,
+  list_sort(list_filter(present, lambda t: NOT list_contains(recommended, t))) AS removed
+FROM pairs"""

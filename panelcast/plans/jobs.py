@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import bars as bar_ops
-from panelcast.operators import baselines, coverage, drift, evaluation, history, ingest, price_quality, profile, runs, screening, sequences
+from panelcast.operators import baselines, coverage, daily, drift, evaluation, history, ingest, next_run, price_quality, profile, runs, screening, sequences, stored_forecasts
 from panelcast.operators import features as feat
 from panelcast.operators import indicators as ind
 from panelcast.operators import scaling
@@ -47,6 +47,12 @@ def csv_folder_ingest(spark: SparkSession, folder: str, out_dir: str | None = No
     return panel
 
 
+def daily_bar_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The panel with one bar per ticker and day, stored as a table."""
+    bars = daily.daily_bars(stages.panel(spark, data_dir), stages.tables(spark, data_dir).quote_files)
+    return stored.write_table(bars, f"{out_dir or fresh_dir(spark, 'daily')}/daily_panel")
+
+
 def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: accepted or skipped, why, and lines loaded and dropped."""
     t = stages.tables(spark, data_dir)
@@ -208,6 +214,21 @@ def ticker_screening(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return found
 
 
+def next_run_settings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each run's screening changes in its ticker selection.
+
+    ``settings`` in ``out_dir`` gets a JSON document per run, ready for the next
+    one, and ``runs_without_tickers`` the runs that no ticker is valid for.
+    """
+    out, rc = out_dir or fresh_dir(spark, "next-run"), stages.tables(spark, data_dir).run_config
+    panel = stored.stage_table(stages.panel(spark, data_dir), "panel")
+    present = next_run.present_selection(rc, panel)
+    changes = stored.write_table(next_run.compare_selection(screening.ticker_screening(panel, rc), present, rc), f"{out}/changes")
+    stored.write_json(next_run.next_settings(changes, rc), f"{out}/settings")
+    stored.write_table(changes.where("size(recommended) = 0").select("run_id"), f"{out}/runs_without_tickers")
+    return changes
+
+
 def screened_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screened_top(ticker_screening(spark, data_dir), 50)
 
@@ -384,6 +405,21 @@ def forecast_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return coverage.forecast_coverage(keyed, samples, groups)
 
 
+def _latest_forecasts(spark, data_dir):
+    facts = stored.stage_table(stored_forecasts.sample_facts(stages.samples(spark, data_dir)), "sample-facts")
+    return stored_forecasts.latest_forecasts(stages.tables(spark, data_dir).sample_forecasts, facts)
+
+
+def forecast_skill_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stored forecasts beat the last close, and how often they get the direction right."""
+    return stored_forecasts.forecast_skill(_latest_forecasts(spark, data_dir))
+
+
+def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored test forecasts of each run's models, blended by their validation errors."""
+    return stored_forecasts.blend_forecasts(stored.stage_table(_latest_forecasts(spark, data_dir), "latest-forecasts"))
+
+
 # ---- training histories ------------------------------------------------------------
 
 def _histories(spark, data_dir):
