@@ -1,66 +1,111 @@
-"""Quality rules: length, repetition, and perplexity under a character model per language.
-
-The model is an interpolated modified Kneser-Ney model over four characters.
-Spark counts all n-grams; the shares they leave to shorter ones follow from
-those counts. A text whose perplexity per word lies outside its language's
-band is rejected: far too predictable texts repeat themselves, far too
-surprising ones are full of symbols or in another language.
-
-An n-gram is packed into one 64-bit number, 16 bits a character, so that the
-tables are sorted arrays that a binary search goes through. N-grams below a
-minimum share of all leave their probability to the shorter ones, which bounds
-the tables to ``1 / min_share`` entries per language and length.
+"""Quality rules: length, repetition, and perplexity under a word model per language.
+
+The model is an interpolated modified Kneser-Ney model over pairs of words.
+Spark counts all words and pairs; the shares that pairs leave to single words
+follow from those counts. A text whose perplexity lies outside its language's
+band is rejected: far too predictable texts repeat what the corpus is full of, far
+too surprising ones are in another language or no prose. So is a text whose
+words the ones before them don't help to predict: their order makes no sense.
+Every text is judged as if the model had not learned from it.
+
+Words are known by a 64-bit hash. One that makes up less than ``KNOWN_SHARE``
+of its language is taken as its shape, the kinds of its first and last
+character, and then as any word of that shape. So at most ``1 / KNOWN_SHARE``
+words a language have a number, and two numbers fit into one of 64 bits. The
+tables are sorted arrays that a binary search goes through. Pairs below
+``MIN_SHARE`` of all leave their probability to single words, which bounds the
+tables to ``1 / MIN_SHARE`` entries per language.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources.stored import stage_table
 
-ORDER = 4
-MIN_SHARE = 1e-6
-# Half the band's width, in standard deviations as the middle half of the documents suggests them.
-BAND = 6.0
+WORD_BITS = 32
+KNOWN_SHARE, MIN_SHARE = 1e-5, 3e-7
+# How far a band reaches below and above the median, in standard deviations as the middle half of the documents suggests them.
+# Copies make good texts predictable, so it reaches further down.
+BAND = 12.0, 6.0
+# The least gain from word order, in nats a word. Small corpora know few pairs, so a small loss is allowed.
+LEAST_GAIN = -0.25
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
+# Kinds of bytes: letters, capitals, digits, ends of sentences, all others. A shape is a pair of kinds; START stands before a text.
+KINDS = bytes(1 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else 2 if chr(b) in "0123456789" else 3 if chr(b) in ".!?" else 0 if b > 127 or chr(b).isalpha() else 4 for b in range(256))
+SHAPE_BITS, START = 5, 31
+# Words whose numbers a task remembers at a time.
+REMEMBERED = 500_000
 
 
-def grams(text: str) -> np.ndarray:
-    """Every character of the text with the three before it; the latest is in the lowest 16 bits."""
-    units = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-16-le", "surrogatepass"), np.uint16).astype(np.uint64)
-    n = len(units) - ORDER + 1
-    out = np.zeros(n, np.uint64)
-    for i in range(ORDER):
-        out = out << np.uint64(16) | units[i : i + n]
-    return out
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def gram_table(docs: DataFrame) -> DataFrame:
-    """(lang, gram, n) over all documents that have a language."""
+def word_key(word: bytes) -> int:
+    """The word's hash, with its shape in the lowest bits."""
+    return xxhash.xxh64_intdigest(word) >> SHAPE_BITS << SHAPE_BITS | KINDS[word[0]] * 5 + KINDS[word[-1]]
+
+
+class Vocabulary(dict):
+    """Numbers of one language's words: the shape of rare ones, and numbers after the shapes for the others."""
+
+    def __init__(self, keys: np.ndarray):
+        super().__init__()
+        self.keys = np.sort(keys)
+        self.size = (1 << SHAPE_BITS) + len(keys)
+
+    def __reduce__(self):
+        return Vocabulary, (self.keys,)
+
+    def __missing__(self, word: bytes) -> int:
+        key = np.uint64(word_key(word))
+        at = int(self.keys.searchsorted(key))
+        known = at < len(self.keys) and self.keys[at] == key
+        self[word] = number = at + (1 << SHAPE_BITS) if known else int(key) & START
+        return number
+
+    def grams(self, words: list[bytes]) -> np.ndarray:
+        """Every word's number with that of the word before it; its own is in the lowest bits."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        numbers = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.concatenate([[np.uint64(START)], numbers[:-1]])[: len(words)] << np.uint64(WORD_BITS) | numbers
+
+
+def counted(docs: DataFrame, vocabularies: dict[str, Vocabulary] | None = None) -> DataFrame:
+    """(lang, gram, n) over all documents that have a language: words by their key, or pairs of numbered words."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
+
+    def table(lang: str, found: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"lang": lang, "gram": found.astype(np.uint64).view(np.int64), "n": n})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                found, n = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": found.view(np.int64), "n": n})
-
-    rows = docs.where("lang is not null and text <> ''").select("lang", "text").mapInPandas(run, "lang string, gram long, n long")
+                if shared.value is None:
+                    words = Counter()
+                    for text in texts:
+                        words.update(words_of(text))
+                    yield table(lang, np.fromiter(map(word_key, words), np.uint64, len(words)), np.fromiter(words.values(), np.int64, len(words)))
+                else:
+                    yield table(lang, *np.unique(np.concatenate([shared.value[lang].grams(words_of(t)) for t in texts]), return_counts=True))
+
+    rows = docs.where(r"lang is not null and text rlike '[^\x20\x09-\x0D]'").select("lang", "text").mapInPandas(run, "lang string, gram long, n long")
     return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def discounted(table: DataFrame, order: int, min_share: float) -> DataFrame:
-    """(lang, size, gram, p): what each n-gram of one length keeps of its context's probability.
+def discounts(table: DataFrame) -> DataFrame:
+    """(lang, all, off1, off2, off3): all counts of a language, and what is taken off counts of one, two and more.
 
-    ``n`` counts occurrences at the full length and different characters
-    before the n-gram at shorter ones. The discounts for counts of one, two
-    and more come from how many n-grams have counts of one to four.
+    The discounts come from how many n-grams have counts of one to four.
     """
     seen = [F.count_if(F.col("n") == i).cast("double") for i in range(1, 5)]
     rates = table.groupBy("lang").agg(*(c.alias(f"n{i}") for i, c in enumerate(seen, 1)), F.sum("n").alias("all"))
@@ -68,68 +113,92 @@ def discounted(table: DataFrame, order: int, min_share: float) -> DataFrame:
     n1, n2, n3, n4 = (F.greatest(f"n{i}", F.lit(1.0)) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
     off = [F.least(F.greatest(i - (i + 1) * y * b / a, F.lit(0.1)), F.lit(i - 0.1)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    rates = rates.select("lang", "all", *(c.alias(f"off{i}") for i, c in enumerate(off, 1)))
-    context = F.shiftrightunsigned("gram", 16)
-    totals = table.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"))
-    less = F.when(F.col("n") == 1, F.col("off1")).when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3"))
-    kept = table.withColumn("context", context).join(F.broadcast(rates), "lang").where(F.col("n") >= min_share * F.col("all"))
-    kept = kept.join(totals, ["lang", "context"])
-    return kept.select("lang", F.lit(order).alias("size"), "gram", ((F.col("n") - less) / F.col("total")).alias("p"))
-
-
-class CharacterModel:
-    """The tables of one language: sorted n-grams with their probability, sorted contexts with what they leave over."""
-
-    def __init__(self, rows: pd.DataFrame):
-        self.tables = {}
-        for size, part in rows.groupby("size"):
-            keys, p = part["gram"].to_numpy(np.int64).view(np.uint64), part["p"].to_numpy()
-            order = np.argsort(keys)
-            contexts, at = np.unique(keys >> np.uint64(16), return_inverse=True)
-            self.tables[size] = keys[order], p[order], contexts, 1 - np.bincount(at, p)
-        if ORDER in self.tables:
-            self.whole = self.tables[ORDER][0]
-            self.logs = np.log(self._probability(self.whole, ORDER))
+    return rates.select("lang", "all", *(c.alias(f"off{i}") for i, c in enumerate(off, 1)))
+
+
+class WordModel:
+    """The tables of one language: sorted pairs and first words with their counts, and single words by number.
+
+    ``pairs`` holds (gram, n, total), where ``total`` counts the first word
+    before any other; ``words`` holds (gram, n, before), where ``before``
+    counts the different words it follows. ``alike`` is the number of rare
+    words of each shape, which share its probability.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, alike: np.ndarray, pairs: pd.DataFrame, words: pd.DataFrame, off_pairs: list[float], off_words: list[float]):
+        self.vocabulary, self.alike, self.off = vocabulary, np.log(np.maximum(alike, 1)), np.array([0.0, *off_pairs])
+        pairs = pairs.sort_values("gram", key=lambda g: g.to_numpy(np.int64).view(np.uint64))
+        self.keys, self.n = pairs["gram"].to_numpy(np.int64).view(np.uint64), pairs["n"].to_numpy(np.int64)
+        self.firsts, at, where = np.unique(self.keys >> np.uint64(WORD_BITS), return_index=True, return_inverse=True)
+        self.totals, self.held = pairs["total"].to_numpy(np.int64)[at], np.bincount(where, self._kept(self.n))
+        number, n, before = (words[c].to_numpy(np.int64) for c in ("gram", "n", "before"))
+        times = np.bincount(number, n, vocabulary.size)
+        self.often = np.log((times + 1) / (times.sum() + vocabulary.size))
+        after = np.bincount(number, before - np.array([0.0, *off_words])[np.minimum(before, 3)], vocabulary.size) / max(1, before.sum())
+        self.single = after + (1 - after.sum()) / vocabulary.size
+
+    def _kept(self, n: np.ndarray) -> np.ndarray:
+        return n - self.off[np.minimum(n, 3)]
 
     @staticmethod
-    def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.zeros(len(wanted), np.int64)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], missing)
-
-    def _probability(self, wanted: np.ndarray, size: int) -> np.ndarray:
-        if size == 0:
-            return np.full(len(wanted), 2.0**-16)
-        shorter = self._probability(wanted & np.uint64((1 << 16 * (size - 1)) - 1), size - 1)
-        keys, p, contexts, left = self.tables[size]
-        return self._look_up(keys, p, wanted, 0.0) + self._look_up(contexts, left, wanted >> np.uint64(16), 1.0) * shorter
-
-    def log_perplexity(self, text: str) -> float:
-        """Negative log probability of the text's characters, per word that has a letter or digit."""
-        wanted, n = np.unique(grams(text), return_counts=True)
-        at = np.minimum(np.searchsorted(self.whole, wanted), len(self.whole) - 1)
-        known = self.whole[at] == wanted
-        total = n[known] @ self.logs[at[known]]
-        if not known.all():
-            total += n[~known] @ np.log(self._probability(wanted[~known], ORDER))
-        return float(-total / max(1, len(re.findall(r"\w\S*", text))))
-
-
-def fit_characters(docs: DataFrame, min_share: float = MIN_SHARE) -> dict[str, CharacterModel]:
+        return np.where(keys[at] == wanted, values[at], 0)
+
+    def probability(self, wanted: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The probability of the second word of different pairs after the first, had each pair been seen ``own`` times less."""
+        seen = self._look_up(self.keys, self.n, wanted)
+        rest = np.maximum(seen - own, 0)
+        firsts, at = np.unique(wanted >> np.uint64(WORD_BITS), return_inverse=True)
+        total = self._look_up(self.firsts, self.totals, firsts) - np.bincount(at, own, len(firsts))
+        held = self._look_up(self.firsts, self.held, firsts) - np.bincount(at, self._kept(seen) - self._kept(rest), len(firsts))
+        some, total = total > 0, np.maximum(total, 1)
+        left = np.where(some, 1 - held / total, 1.0)
+        return np.where(some[at], self._kept(rest) / total[at], 0.0) + left[at] * self.single[wanted & np.uint64((1 << WORD_BITS) - 1)]
+
+    def judge(self, words: list[bytes], learned: bool = True) -> tuple[float, float]:
+        """(log perplexity, gain) per word of a text; ``gain`` is how much better pairs predict it than the frequency of its words.
+
+        A text that the model has ``learned`` from is judged as if it had not.
+        """
+        wanted, n = np.unique(self.vocabulary.grams(words), return_counts=True)
+        numbers = (wanted & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
+        logs = n @ np.log(self.probability(wanted, n * learned))
+        rare = numbers <= START
+        return float((n[rare] @ self.alike[numbers[rare]] - logs) / max(1, len(words))), float((logs - n @ self.often[numbers]) / max(1, len(words)))
+
+
+def fit_words(docs: DataFrame, known_share: float = KNOWN_SHARE, min_share: float = MIN_SHARE) -> dict[str, WordModel]:
     """A model for each language, from the texts of all documents."""
-    table = stage_table(gram_table(docs), "character-grams")
-    parts = [discounted(table, ORDER, min_share)]
-    for size in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
-        table = table.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n"))
-        parts.append(discounted(table, size, min_share))
-    rows = pd.concat([p.toPandas() for p in parts])
-    return {lang: CharacterModel(part) for lang, part in rows.groupby("lang")}
+    words = stage_table(counted(docs), "words")
+    known = F.col("n") >= F.greatest(F.lit(2.0), known_share * F.col("all"))
+    words = words.join(F.broadcast(words.groupBy("lang").agg(F.sum("n").alias("all"))), "lang").withColumn("known", known)
+    keys = dict(list(words.where("known").select("lang", "gram").toPandas().groupby("lang")["gram"]))
+    alike = words.where("not known").groupBy("lang", F.col("gram").bitwiseAND(F.lit(START)).alias("shape")).count().toPandas()
+    alike = {lang: np.bincount(part["shape"], part["count"], START + 1) for lang, part in alike.groupby("lang")}
+    none = np.zeros(0, np.int64)
+    vocabularies = {lang: Vocabulary(np.asarray(keys.get(lang, none), np.int64).view(np.uint64)) for lang in {*keys, *alike}}
+
+    pairs = stage_table(counted(docs, vocabularies), "word-pairs")
+    singles = pairs.groupBy("lang", F.col("gram").bitwiseAND(F.lit((1 << WORD_BITS) - 1)).alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("before"))
+    singles = stage_table(singles, "single-words")
+    off_pairs, off_words = discounts(pairs), discounts(singles.select("lang", F.col("before").alias("n")))
+    first = F.shiftrightunsigned("gram", WORD_BITS).alias("first")
+    totals = pairs.groupBy("lang", first).agg(F.sum("n").alias("total"))
+    kept = pairs.join(F.broadcast(off_pairs), "lang").where(F.col("n") >= min_share * F.col("all")).select("lang", "gram", "n", first)
+    kept, singles = kept.join(totals, ["lang", "first"]).drop("first").toPandas(), singles.toPandas()
+    off = [{r["lang"]: [r["off1"], r["off2"], r["off3"]] for r in rates.collect()} for rates in (off_pairs, off_words)]
+    return {
+        lang: WordModel(vocabulary, alike.get(lang, np.zeros(START + 1)), kept[kept["lang"] == lang], singles[singles["lang"] == lang], off[0][lang], off[1][lang])
+        for lang, vocabulary in vocabularies.items()
+    }
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     """(words, characters in words, symbols, repeated lines, words in repeated runs of three words)."""
-    text = text or ""
-    words = text.encode("utf-8", "surrogatepass").split()
+    text, words = text or "", words_of(text)
     lines = Counter(line for line in text.split("\n") if line.strip(SPACES))
     runs = list(zip(words, words[1:], words[2:]))
     repeated = 0
@@ -142,18 +211,19 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), sum(lines.values()) - len(lines), repeated
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, most_repeated: int = 50, band: float = BAND, min_share: float = MIN_SHARE) -> DataFrame:
-    """One row per document: its counts, ``log_perplexity``, ``base_failed`` and ``kept``.
+def judge_quality(docs: DataFrame, min_words: int = 50, most_repeated: int = 50, band: tuple[float, float] = BAND, least_gain: float = LEAST_GAIN, known_share: float = KNOWN_SHARE, min_share: float = MIN_SHARE) -> DataFrame:
+    """One row per document: its counts, ``log_perplexity``, ``gain``, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with over
     ``most_repeated`` per cent of them in runs of three that occur again. The
-    others are kept if their perplexity lies in the band of their language:
-    its median, give or take ``band`` deviations. A document without a
-    language is judged by the one that fits its text best. Null texts have no
-    words, so they fail. A repeated row gives a repeated result; columns other
-    than ``doc_id``, ``text`` and ``lang`` are ignored.
+    others are kept if their perplexity lies in the band of their language
+    (its median, less and plus ``band`` deviations) and the words before
+    predict theirs: shuffled words have a ``gain`` below ``least_gain``. A
+    document without a language is judged by the one that fits its text best.
+    Null texts have no words, so they fail. A repeated row gives a repeated
+    result; columns other than ``doc_id``, ``text`` and ``lang`` are ignored.
     """
-    models = docs.sparkSession.sparkContext.broadcast(fit_characters(docs, min_share))
+    models = docs.sparkSession.sparkContext.broadcast(fit_words(docs, known_share, min_share))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,17 +234,17 @@ def judge_quality(docs: DataFrame, min_words: int = 50, most_repeated: int = 50,
             fits = []
             for text, lang, failed in zip(batch["text"], batch["lang"], out["base_failed"]):
                 tried = [lang] if lang in models.value else list(models.value)
-                fits.append((None, None) if failed or not tried else min((models.value[x].log_perplexity(text), x) for x in tried))
-            out[["log_perplexity", "model_lang"]] = pd.DataFrame(fits, columns=["p", "l"], dtype=object).to_numpy()
+                fits.append((None, None, None) if failed or not tried else min((*models.value[x].judge(words_of(text), x == lang), x) for x in tried))
+            out[["log_perplexity", "gain", "model_lang"]] = pd.DataFrame(fits, columns=["p", "g", "l"], dtype=object).to_numpy()
             yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, {', '.join(f'{c} long' for c in counts)}, base_failed boolean, log_perplexity double, model_lang string"
+    schema = f"doc_id {kind}, {', '.join(f'{c} long' for c in counts)}, base_failed boolean, log_perplexity double, gain double, model_lang string"
     judged = stage_table(docs.select("doc_id", "text", "lang").mapInPandas(run, schema), "judged")
     quarters = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
     bands = judged.where("log_perplexity is not null").groupBy("model_lang").agg(quarters.alias("q"))
     # The middle half of a normal distribution is 1.349 deviations wide; equal texts leave at least a hundredth.
-    width = band * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01))
-    bands = bands.select("model_lang", (F.col("q")[1] - width).alias("lowest"), (F.col("q")[1] + width).alias("highest"))
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")), F.lit(False))
+    width = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01))
+    bands = bands.select("model_lang", (F.col("q")[1] - band[0] * width).alias("lowest"), (F.col("q")[1] + band[1] * width).alias("highest"))
+    inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")) & (F.col("gain") >= least_gain), F.lit(False))
     return judged.join(F.broadcast(bands), "model_lang", "left").withColumn("kept", inside & ~F.col("base_failed"))

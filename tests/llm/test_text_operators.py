@@ -218,11 +218,55 @@ def test_quality_counts_and_bands(docs, no_docs, rows):
     assert perplexity.judge_quality(no_docs).count() == 0
 
 
-def test_character_model_adds_up_to_one(docs):
-    model = perplexity.fit_characters(docs)["en"]
-    context = np.uint64(int.from_bytes("eht".encode("utf-16-be"), "big")) << np.uint64(16)
-    every = context | np.arange(1 << 16, dtype=np.uint64)
-    assert abs(model._probability(every, perplexity.ORDER).sum() - 1) < 1e-6
+def plain_kneser_ney(texts, pair, known):
+    """Modified Kneser-Ney probability of a pair's second word, straight from the definition."""
+    pairs = Counter(p for words in texts for p in zip([None, *words], words))
+    before = Counter(second for _, second in pairs)
+
+    def off(counts):
+        n1, n2, n3, n4 = (max(1, sum(c == i for c in counts.values())) for i in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        return [0, *(min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
+
+    def share(counts, key, less, shorter):
+        total = sum(counts.values())
+        if not total:
+            return shorter
+        return (counts[key] - less[min(3, counts[key])]) / total + sum(less[min(3, c)] for c in counts.values()) / total * shorter
+
+    after = Counter({p: n for p, n in pairs.items() if p[0] == pair[0]})
+    return share(after, pair, off(pairs), share(before, pair[1], off(before), 1 / (32 + known)))
+
+
+def test_word_model_equals_plain_kneser_ney(docs, rows):
+    texts = [r[1].encode().split() for r in rows if r[2] == "en" and (r[1] or "").strip()]
+    times = Counter(w for words in texts for w in words)
+    model = perplexity.fit_words(docs, known_share=0.0, min_share=0.0)["en"]
+    common = sorted(w for w, n in times.items() if n > 1)
+    assert {w[:3] for w, n in times.items() if n == 1} == {b"end"}
+    texts = [["rare" if times[w] == 1 else w for w in words] for words in texts]  # all of one shape
+    for pair in [(common[0], common[1]), (common[3], common[3]), (None, common[2]), (common[-1], common[5])]:
+        number = perplexity.START if pair[0] is None else model.vocabulary[pair[0]]
+        gram = np.array([number << perplexity.WORD_BITS | model.vocabulary[pair[1]]], np.uint64)
+        assert model.probability(gram, np.zeros(1, int))[0] == pytest.approx(plain_kneser_ney(texts, pair, len(common)))
+    number = model.vocabulary[common[0]]
+    every = np.uint64(number << perplexity.WORD_BITS) | np.arange(model.vocabulary.size, dtype=np.uint64)
+    assert model.probability(every, np.zeros(len(every), int)).sum() == pytest.approx(1)
+
+
+def test_words_in_senseless_order_are_rejected(spark):
+    # Invented sentences: each word allows only some words after it.
+    def sentence_text(seed):
+        draw, word, out = random.Random(seed), 0, []
+        for _ in range(150):
+            word = (7 * word + draw.randrange(6)) % 200
+            out.append(f"w{word}")
+        return out
+
+    texts = [(i, " ".join(sentence_text(i)), "en") for i in range(300)]
+    texts += [(1000 + i, " ".join(random.Random(i).sample(sentence_text(i), 150)), "en") for i in range(20)]
+    found = perplexity.judge_quality(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == set(range(300))
 
 
 def test_scores_match_plain_counts(docs, no_docs, rows):
