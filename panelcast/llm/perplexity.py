@@ -170,8 +170,12 @@ class WordModel:
         return float((n[rare] @ self.alike[numbers[rare]] - logs) / max(1, len(words))), float((logs - n @ self.often[numbers]) / max(1, len(words)))
 
 
-def fit_words(docs: DataFrame, known_share: float = KNOWN_SHARE, min_share: float = MIN_SHARE) -> dict[str, WordModel]:
-    """A model for each language, from the texts of all documents."""
+def fit_words(docs: DataFrame, known_share: float = KNOWN_SHARE, min_share: float = MIN_SHARE, min_count: int = 2) -> dict[str, WordModel]:
+    """A model for each language, from the texts of all documents.
+
+    Pairs seen less than ``min_count`` times get no entry. One seen once is
+    unseen for the text that holds it, since texts are judged without their own counts.
+    """
     words = stage_table(counted(docs), "words")
     known = F.col("n") >= F.greatest(F.lit(2.0), known_share * F.col("all"))
     words = words.join(F.broadcast(words.groupBy("lang").agg(F.sum("n").alias("all"))), "lang").withColumn("known", known)
@@ -187,11 +191,15 @@ def fit_words(docs: DataFrame, known_share: float = KNOWN_SHARE, min_share: floa
     off_pairs, off_words = discounts(pairs), discounts(singles.select("lang", F.col("before").alias("n")))
     first = F.shiftrightunsigned("gram", WORD_BITS).alias("first")
     totals = pairs.groupBy("lang", first).agg(F.sum("n").alias("total"))
-    kept = pairs.join(F.broadcast(off_pairs), "lang").where(F.col("n") >= min_share * F.col("all")).select("lang", "gram", "n", first)
-    kept, singles = kept.join(totals, ["lang", "first"]).drop("first").toPandas(), singles.toPandas()
+    kept = pairs.join(F.broadcast(off_pairs), "lang").where((F.col("n") >= min_share * F.col("all")) & (F.col("n") >= min_count))
+    kept = stage_table(kept.select("lang", "gram", "n", first).join(totals, ["lang", "first"]).drop("first"), "kept-pairs")
+
+    def of(table: DataFrame, lang: str) -> pd.DataFrame:
+        return table.where(F.col("lang") == lang).drop("lang").toPandas()
+
     off = [{r["lang"]: [r["off1"], r["off2"], r["off3"]] for r in rates.collect()} for rates in (off_pairs, off_words)]
     return {
-        lang: WordModel(vocabulary, alike.get(lang, np.zeros(START + 1)), kept[kept["lang"] == lang], singles[singles["lang"] == lang], off[0][lang], off[1][lang])
+        lang: WordModel(vocabulary, alike.get(lang, np.zeros(START + 1)), of(kept, lang), of(singles, lang), off[0][lang], off[1][lang])
         for lang, vocabulary in vocabularies.items()
     }
 

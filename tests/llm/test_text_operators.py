@@ -241,7 +241,7 @@ def plain_kneser_ney(texts, pair, known):
 def test_word_model_equals_plain_kneser_ney(docs, rows):
     texts = [r[1].encode().split() for r in rows if r[2] == "en" and (r[1] or "").strip()]
     times = Counter(w for words in texts for w in words)
-    model = perplexity.fit_words(docs, known_share=0.0, min_share=0.0)["en"]
+    model = perplexity.fit_words(docs, known_share=0.0, min_share=0.0, min_count=1)["en"]
     common = sorted(w for w, n in times.items() if n > 1)
     assert {w[:3] for w, n in times.items() if n == 1} == {b"end"}
     texts = [["rare" if times[w] == 1 else w for w in words] for words in texts]  # all of one shape
