@@ -96,7 +96,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, most: int = TRAINING_FIND
     ``labelled`` holds findings as ``find_candidates`` gives them, with a
     boolean ``is_secret``; up to ``most`` of them, picked by a hash, train the
     forest. ``score`` is its probability of a secret. Labels of one kind only
-    can't tell findings apart; then all of them count as secrets, with score 1.
+    can't tell findings apart; then all findings are of that kind. Without any
+    label, ``score`` and ``is_secret`` are null.
     ``word_no`` counts the document's words from 1. Null texts have no
     findings; repeated documents have repeated ones.
     """
@@ -105,8 +106,10 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, most: int = TRAINING_FIND
     picked = labelled.where("is_secret is not null").orderBy(F.xxhash64("doc_id", "word_no", "candidate")).limit(most)
     picked = stage_table(describe(picked, dictionary).withColumn("label", F.col("is_secret").cast("double")), "labelled-findings")
     out = ["doc_id", "word_no", "candidate"]
-    if picked.select("label").distinct().count() < 2:
-        return findings.select(*out, F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
+    lowest, highest = picked.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        score = F.lit(lowest).cast("double")
+        return findings.select(*out, score.alias("score"), score.cast("boolean").alias("is_secret"))
     forest = Pipeline(stages=[
         HashingTF(inputCol="context", outputCol="words", numFeatures=CONTEXT_FEATURES),
         VectorAssembler(inputCols=["length", "transitions", "digits", "dictionary", "named", "words"], outputCol="features"),

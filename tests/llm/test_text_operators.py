@@ -300,6 +300,9 @@ def test_secrets_are_told_from_numbers(spark, no_docs):
     found = secret_scan.scan_secrets(table, labelled).collect()
     assert len(found) == 240 and all(r["is_secret"] == (len(r["candidate"]) == 40) for r in found)
     assert secret_scan.scan_secrets(no_docs, labelled.limit(0)).count() == 0
+    for labels, expected in ((labelled.where("not is_secret"), (0.0, False)), (labelled.limit(0), (None, None))):
+        found = secret_scan.scan_secrets(table.where("doc_id < 3"), labels).collect()
+        assert len(found) == 6 and {(r["score"], r["is_secret"]) for r in found} == {expected}
 
 
 def test_assigned_secrets_of_any_form_are_candidates(spark):
