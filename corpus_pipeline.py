@@ -1,7 +1,8 @@
 """Prepares a training corpus from a table of documents, stage by stage.
 
 Each stage gets what the one before it kept, stored as a table, and returns a
-table again. All but the last return the columns of the documents.
+table again. Up to the mix of sources, these have the columns of the documents;
+the last two stages add to them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from panelcast.llm.kd_shards import kd_shards
 from panelcast.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from panelcast.llm.leaks import find_leaks
 from panelcast.llm.simhash import near_duplicates
-from panelcast.llm.source_mix import in_mixed_order, mix_sources
+from panelcast.llm.source_mix import mix_sources
 from panelcast.sources.stored import stage_table
 from panelcast.sources.tables import read_table
 
@@ -55,17 +56,17 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that mixes the sources by their target weights."""
-    return in_mixed_order(docs)
+    """All documents with ``mix_block`` and ``mix_slot``, their place in a mix of the sources by target weights."""
+    return mix_sources(docs)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their ``shard``, and their ``mix_block`` and ``mix_slot`` in the mix of sources.
+    """All documents with their ``shard``, beside their place in the mix of sources.
 
     A shard holds few sources, and stored rows have no order. Readers that take
     documents from all shards by ``mix_slot`` get the target weights.
     """
-    return mix_sources(stage_table(kd_shards(docs, SHARD_BYTES), "sharded"))
+    return kd_shards(docs, SHARD_BYTES)
 
 
 STAGES = [

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string"
@@ -29,3 +31,9 @@ def test_every_lost_row_has_a_reason(spark, tmp_path):
     assert Counter((r["doc_id"], r["text"], r["source"]) for r in out) == Counter((i, text, source) for i, text, _, source in kept)
     assert {r["lang"] for r in out} == {"aa"}
     assert {r["shard"] for r in out} == {0} and all(r["mix_slot"] is not None for r in out)
+
+
+def test_shards_keep_the_mix_of_sources(spark):
+    docs = spark.createDataFrame([(i, letters(i, 20), "aa", f"s{i % 3}") for i in range(30)], COLUMNS)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").withColumn("mix_slot", F.col("doc_id") + 7)  # slots that no second mix would give
+    assert {(r["doc_id"], r["mix_slot"]) for r in corpus_pipeline.sharded(spark, mixed, "").collect()} == {(i, i + 7) for i in range(30)}
