@@ -118,3 +118,17 @@ def test_baselines_equal_hand_formulas(built):
         assert r.y_pred == pytest.approx(last[(r.split, r.line_no, r.ticker)], rel=1e-6)
     for r in w.itertuples():
         assert r.y_pred == pytest.approx(mean[(r.split, r.line_no, r.ticker)], rel=1e-6)
+
+
+def test_feature_rows_know_their_positions(spark):
+    rows = []
+    for ticker, n in (("A", 5000), ("B", 90)):  # A takes several blocks
+        for i in range(n):
+            day = dt.datetime(2000, 1, 1) + dt.timedelta(hours=i)
+            rows.append((ticker, day, None if i % 97 == 5 else 1.0, 2.0, 1.0, 1.0 + i % 13, 0, f"f/{ticker}.csv", i + 1))
+    rc = single_run(spark, "2000-06-15", "2000-07-01", ["SMA_20"], L, H, run_id=1).union(single_run(spark, "2000-06-15", "2000-07-01", [], L, H, run_id=2))
+    features = feat.build_features(spark.createDataFrame(rows, PANEL), rc, block_rows=2048)
+    got = feat.with_positions(features).select("run_id", "split", "ticker", "line_no", "_rn", "_n").toPandas().sort_values("line_no")
+    series = got.groupby(["run_id", "split", "ticker"])["line_no"]
+    assert got["_n"].max() > 2048 and set(got["run_id"]) == {1, 2}
+    assert (got["_rn"] == series.cumcount() + 1).all() and (got["_n"] == series.transform("size")).all()
