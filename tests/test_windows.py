@@ -10,6 +10,7 @@ import pytest
 
 from panelcast.operators import baselines, scaling, sequences
 from panelcast.operators import features as feat
+from panelcast.plans import jobs
 from panelcast.plans.settings import single_run
 
 PANEL = "ticker string, Date timestamp, Open double, High double, Low double, Close double, Volume bigint, file_path string, line_no int"
@@ -132,3 +133,10 @@ def test_feature_rows_know_their_positions(spark):
     series = got.groupby(["run_id", "split", "ticker"])["line_no"]
     assert got["_n"].max() > 2048 and set(got["run_id"]) == {1, 2}
     assert (got["_rn"] == series.cumcount() + 1).all() and (got["_n"] == series.transform("size")).all()
+
+
+def test_scalers_are_fitted_once(spark, data_root, monkeypatch):
+    fits, fit = [], scaling.fit_scalers
+    monkeypatch.setattr(scaling, "fit_scalers", lambda *args: fits.append(1) or fit(*args))
+    assert jobs.inverse_scale(spark, f"{data_root}/sf0.001").columns[-1] == "y"
+    assert len(fits) == 1
