@@ -140,3 +140,18 @@ def test_scalers_are_fitted_once(spark, data_root, monkeypatch):
     monkeypatch.setattr(scaling, "fit_scalers", lambda *args: fits.append(1) or fit(*args))
     assert jobs.inverse_scale(spark, f"{data_root}/sf0.001").columns[-1] == "y"
     assert len(fits) == 1
+
+
+def test_baselines_reduce_windows_once(built):
+    rc, features = built
+    samples, stored = sequences.build_sequences(features, rc), []
+
+    def store(rows):
+        stored.append(rows.columns)
+        return rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+
+    board = baselines.baseline_leaderboard(samples, store=store)
+    line = baselines.least_squares_baseline(samples, store=store)
+    assert len(stored) == 2 and not any("X" in columns for columns in stored)
+    assert {r["model"] for r in board.collect()} == {"persistence", "window_mean", "least_squares"}
+    assert line.count() == samples.count()
