@@ -66,7 +66,8 @@ def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     A shard holds few sources, and stored rows have no order. Readers that take
     documents from all shards by ``mix_slot`` get the target weights.
     """
-    return kd_shards(docs, SHARD_BYTES)
+    own = [c for c in docs.columns if c not in ("mix_block", "mix_slot")]
+    return kd_shards(docs, SHARD_BYTES).select(*own, "shard", "mix_block", "mix_slot")
 
 
 STAGES = [
