@@ -106,3 +106,18 @@ def test_coverage_counts_whole_days_in_any_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert years == 912 / 365
+
+
+def test_rows_are_shuffled_once_to_their_block(prices):
+    df, _ = prices
+    rows, several = S.in_blocks(df, ["ticker"], ind.ORDER, "Date", block_rows=1024, halo_rows=100)
+    rows, key = rows.toPandas(), ["ticker", "line_no"]
+    numbered = S.number_rows(df, ["ticker"], ind.ORDER, "Date").toPandas().set_index(key)["_rn"]
+    own = rows[~rows["_halo"]].set_index(key)["_rn"]
+    assert several and own.index.is_unique and own.sort_index().equals(numbered.sort_index())
+    for (ticker, _), block in rows.groupby(["ticker", "_block"], dropna=False):
+        assert sorted(block["_rn"]) == list(range(block["_rn"].min(), block["_rn"].max() + 1))
+        first = block.loc[~block["_halo"], "_rn"].min()
+        assert first - block["_rn"].min() >= min(100, first - 1) and len(block) <= 1024 + 100 + 2 * 31
+    plan = ind.add_indicators(df, ["ticker"], ["SMA_20", "RSI_14", "MACD"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
