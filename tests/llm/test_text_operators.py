@@ -239,6 +239,17 @@ def test_scores_match_plain_counts(docs, no_docs, rows):
     assert text_scores.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_scores_rest_on_all_learning_documents(spark, monkeypatch):
+    texts = [f"{prose(i, 40)} once{i} rare{i}" for i in range(40)]
+    table = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    seen, count = [], text_scores.count_cells
+    monkeypatch.setattr(text_scores, "count_cells", lambda docs, code: seen.append(sorted(r["text"] for r in docs.collect())) or count(docs, code))
+    assert text_scores.score_texts(table).count() == 40 and seen == [sorted(texts)]
+    words = spark.createDataFrame([(b"abca", 2), ("\u00e9".encode(), 3)], "word binary, n long")
+    letters = text_scores.count_letters(words)
+    assert {chr(i): n for i, n in enumerate(letters) if n} == {"a": 4, "b": 2, "c": 2, " ": 5, "\u00c3": 3, "\u00a9": 3}
+
+
 def test_quality_learns_from_labels(spark, no_docs):
     texts = [(i, prose(i, 80) if i % 2 else prose(i, 70) + " " + "### $$$ " * 20, i % 2) for i in range(300)]
     table = spark.createDataFrame([*texts, (900, None, None), (901, "", None)], "doc_id long, text string, label int")
