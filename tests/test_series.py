@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import indicators as ind
 from panelcast.operators import series as S
@@ -121,3 +122,12 @@ def test_rows_are_shuffled_once_to_their_block(prices):
         assert first - block["_rn"].min() >= min(100, first - 1) and len(block) <= 1024 + 100 + 2 * 31
     plan = ind.add_indicators(df, ["ticker"], ["SMA_20", "RSI_14", "MACD"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ROWS", 500)
+    rows = [(f"T{i % 40}", dt.datetime(2000, 1, 1) + dt.timedelta(hours=i), "f", i, float(i)) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "ticker string, Date timestamp, file_path string, line_no int, Close double")
+    d, _ = S.in_blocks(df, ["ticker"], ind.ORDER, "Date")
+    tasks = d.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.countDistinct("ticker").alias("series")).collect()
+    assert len(tasks) > 15 and sum(t.series for t in tasks) == 40 and sum(t.rows for t in tasks) == 20_000

@@ -135,6 +135,25 @@ def test_feature_rows_know_their_positions(spark):
     assert (got["_rn"] == series.cumcount() + 1).all() and (got["_n"] == series.transform("size")).all()
 
 
+def test_windows_reach_across_cuts(spark):
+    rows = []
+    for ticker, n in (("A", 9000), ("B", 90)):  # A takes several blocks
+        for i in range(n):
+            day = dt.datetime(2000, 1, 1) + dt.timedelta(hours=i)
+            bare = i % 97 == 5 or (ticker == "A" and 2230 < i < 6590 and i % 1460 != 0)  # leaves blocks of a few rows
+            rows.append((ticker, day, None if bare else 1.0 + i, 2.0, 1.0, 1.0 + i % 13, 0, f"f/{ticker}.csv", i + 1))
+    rc = single_run(spark, "2001-06-15", "2001-07-01", ["SMA_20"], L, H)
+    features = feat.build_features(spark.createDataFrame(rows, PANEL), rc, block_rows=2048)
+    exp = _brute_samples(features.toPandas())
+    got = sequences.build_sequences(features, rc, pack_rows=64).toPandas()
+    assert features.where("_block is not null").select("_block").distinct().count() > 3
+    assert len(got) == len(exp) > 2048
+    m = exp.merge(got, on=["split", "ticker", "line_no"], suffixes=("_e", "_g"))
+    assert len(m) == len(exp)
+    np.testing.assert_allclose(np.array([[list(v) for v in x] for x in m["X_g"]]), np.array(m["X_e"].tolist()))
+    assert (m["y_g"] == m["y_e"]).all()
+
+
 def test_scalers_are_fitted_once(spark, data_root, monkeypatch):
     fits, fit = [], scaling.fit_scalers
     monkeypatch.setattr(scaling, "fit_scalers", lambda *args: fits.append(1) or fit(*args))
