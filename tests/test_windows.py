@@ -172,5 +172,6 @@ def test_baselines_reduce_windows_once(built):
     board = baselines.baseline_leaderboard(samples, store=store)
     line = baselines.least_squares_baseline(samples, store=store)
     assert len(stored) == 2 and not any("X" in columns for columns in stored)
+    assert stored[0] == ["run_id", "split", "y_true", "last", "mean"]
     assert {r["model"] for r in board.collect()} == {"persistence", "window_mean", "least_squares"}
     assert line.count() == samples.count()
