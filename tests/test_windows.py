@@ -152,6 +152,9 @@ def test_windows_reach_across_cuts(spark):
     assert len(m) == len(exp)
     np.testing.assert_allclose(np.array([[list(v) for v in x] for x in m["X_g"]]), np.array(m["X_e"].tolist()))
     assert (m["y_g"] == m["y_e"]).all()
+    x, fit = np.array(m.loc[m["split"] == "train", "X_e"].tolist()), scaling.fit_scalers(features, rc).toPandas().set_index("column")
+    for j, c in enumerate(["Open", "High", "Low", "Close", "SMA_20"]):
+        assert (fit.loc[c, "data_min"], fit.loc[c, "data_max"]) == (x[:, :, j].min(), x[:, :, j].max())
 
 
 def test_scalers_are_fitted_once(spark, data_root, monkeypatch):
