@@ -59,6 +59,18 @@ def test_sequences_equal_brute_force(built):
         assert np.float32(r["y_g"]) == np.float32(r["y_e"])
 
 
+def test_learners_get_the_scaled_windows_from_rows_stored_about_once(built):
+    rc, features = built
+    scalers = scaling.fit_scalers(features, rc)
+    expected = scaling.scale_sequences(sequences.build_sequences(features, rc), scalers, rc).toPandas()
+    packs = sequences.store_packs(scaling.scale_sequences(sequences.pack_series(features, rc, pack_rows=20), scalers, rc))
+    assert packs.selectExpr("sum(size(_rows))").first()[0] < 2 * features.count()
+    whole, flat = sequences.cut_windows(packs).toPandas(), sequences.cut_flat_windows(packs).toPandas()
+    rows = lambda d, x: {(r.split, r.ticker, r.Date, r.file_path, r.line_no, r.y, tuple(np.ravel([list(v) for v in r.X] if x == "X" else r.flat))) for r in d.itertuples()}
+    assert len(whole) == len(flat) == len(expected) > 0
+    assert rows(whole, "X") == rows(flat, "flat") == rows(expected, "X")
+
+
 def test_eligibility_is_strict(built):
     rc, features = built
     el = sequences.sequence_eligibility(features, rc).toPandas()
