@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.functions.parsing import parse_stamp
 from panelcast.operators import ingest
 
 FILES = "file_path string, file_size bigint, header_line string, delivered_at timestamp"
@@ -93,3 +95,10 @@ def test_no_accepted_file_fails(spark, delivery):
     bad = files.filter("file_path = 'd/CCC.csv'")
     with pytest.raises(ValueError):
         ingest.require_accepted(ingest.file_status(bad, lines))
+
+
+def test_dates_are_read_strictly(spark):
+    texts = {"2020-02-29": dt.datetime(2020, 2, 29), "2020-02-29 23:59:59": dt.datetime(2020, 2, 29, 23, 59, 59)}
+    bad = ["2020-02-29\n", " 2020-02-29", "2021-02-29", "2020-02-29T10:00:00", "2020-02-29 24:00:00", "2020-02-29 10:00", "2020-2-9", "2020-02-29 10:00:00Z", ""]
+    rows = spark.createDataFrame([(t,) for t in [*texts, *bad]], "t string").select("t", parse_stamp(F.col("t")).alias("stamp")).collect()
+    assert {r.t: r.stamp for r in rows if r.stamp is not None} == texts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -131,3 +132,16 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     d, _ = S.in_blocks(df, ["ticker"], ind.ORDER, "Date")
     tasks = d.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.countDistinct("ticker").alias("series")).collect()
     assert len(tasks) > 15 and sum(t.series for t in tasks) == 40 and sum(t.rows for t in tasks) == 20_000
+
+
+def test_rolling_columns_visit_few_rows_and_keep_flat_bands_flat(spark):
+    close = [*np.random.default_rng(5).normal(0.1, 1e-3, 100), *[0.7] * 60]
+    rows = [("FLAT", dt.datetime(2000, 1, 1) + dt.timedelta(days=i), "f", i + 1, float(c)) for i, c in enumerate(close)]
+    df = spark.createDataFrame(rows, "ticker string, Date timestamp, file_path string, line_no int, Close double")
+    d = ind.add_indicators(df, ["ticker"], ["SMA_20", "SMA_50", "BB"])
+    frames = re.findall(r"specifiedwindowframe\(RowFrame, -(\d+), currentrow", d._jdf.queryExecution().executedPlan().toString())
+    assert frames and max(map(int, frames)) < 10
+    got = d.toPandas().sort_values("line_no")
+    np.testing.assert_allclose(got["SMA_50"], pd.Series(close).rolling(50).mean(), rtol=1e-12, equal_nan=True)
+    flat = got[got["line_no"] >= 120]
+    assert (flat["BB_high"] == flat["BB_low"]).all()
